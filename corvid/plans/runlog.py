@@ -22,13 +22,17 @@ def parse_log(log: DataFrame) -> DataFrame:
     """Trimmed lines split on commas; lines with fewer than three fields are dropped."""
     parts = F.split(F.trim(F.col("line")), ",")
     n = F.size(parts)
+
+    def part(i: int) -> F.Column:
+        return F.try_element_at(parts, F.lit(i + 1))
+
     return log.select(
         "line_no",
-        parse_log_time(parts[0]).alias("time"),
-        parts[1].alias("stage"),
-        parts[2].alias("event"),
-        F.when(n >= 4, parts[3]).alias("taken"),
-        F.when(n >= 5, parts[4]).alias("url"),
+        parse_log_time(part(0)).alias("time"),
+        part(1).alias("stage"),
+        part(2).alias("event"),
+        part(3).alias("taken"),
+        part(4).alias("url"),
         n.alias("_fields"),
     ).filter(F.col("_fields") >= 3).drop("_fields")
 

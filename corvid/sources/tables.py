@@ -75,3 +75,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(root, name))
+
+
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A table as a streaming source: new files of ``name`` in ``root`` become micro-batches."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(root.rstrip("/"))
