@@ -61,11 +61,11 @@ def post_details(parsed: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def post_comments(parsed: DataFrame) -> DataFrame:
+def post_comments(parsed: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Visible comments in page order with their first timestamp and likes (0 if absent)."""
-    c = parsed.select("page_id", "post_id", "fetched_at", F.explode("comments").alias("c"))
+    c = parsed.select("page_id", "post_id", "fetched_at", *extra, F.explode("comments").alias("c"))
     return c.select(
-        "page_id", "post_id", F.col("c.comment_no").alias("comment_no"), F.col("c.content").alias("content"),
+        "page_id", "post_id", *extra, F.col("c.comment_no").alias("comment_no"), F.col("c.content").alias("content"),
         extract_timestamp(F.col("c.timestamp_text")).alias("created_at"),
         F.when(F.col("c.like_text").isNull(), F.lit(0).cast("bigint")).otherwise(plain_int(F.col("c.like_text"))).alias("like"),
         "fetched_at",
