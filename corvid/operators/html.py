@@ -216,18 +216,16 @@ def review_fields(doc: Element) -> dict:
 
 
 def listing_fields(doc: Element) -> list[dict]:
-    """Search-listing rows: link, shown time, shown views and comment count text."""
+    """Search-listing items: post id, link, shown time, shown views and comment count text."""
     out = []
     for item in doc.find_all("div", "list_item"):
-        a = item.find("a", "list_subject")
-        t = item.find("span", "timestamp")
-        hit = item.find("span", "hit")
-        reply = item.find("span", "rSymph05")
+        a = item.find("a", "subject_fixed")
         out.append({
+            "post_id": item.attrs.get("data-board-sn"),
             "href": a.attrs.get("href") if a is not None else None,
-            "time_text": _text_of(t),
-            "view_text": _text_of(hit),
-            "reply_text": _text_of(reply),
+            "time_text": _text_of(item.find("span", "timestamp")),
+            "view_text": _text_of(item.find("span", "hit")),
+            "reply_text": _text_of(item.find("span", "rSymph05")),
         })
     return out
 
@@ -259,7 +257,8 @@ REVIEW_FIELDS = [
     ]))),
 ]
 LISTING_FIELDS = [
-    T.StructField("item_no", T.IntegerType()), T.StructField("href", T.StringType()),
+    T.StructField("item_no", T.IntegerType()), T.StructField("post_id", T.StringType()),
+    T.StructField("href", T.StringType()),
     T.StructField("time_text", T.StringType()), T.StructField("view_text", T.StringType()),
     T.StructField("reply_text", T.StringType()),
 ]

@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.columns import extract_timestamp, plain_int, rescale_round, strip_footnotes, try_cast
-from corvid.operators.html import extract_posts, extract_reviews, extract_tables
+from corvid.functions.columns import (
+    extract_timestamp,
+    parse_si_count,
+    plain_int,
+    rescale_round,
+    strip_footnotes,
+    try_cast,
+)
+from corvid.operators.html import extract_listing, extract_posts, extract_reviews, extract_tables
 from corvid.operators.sequence import carry_last
 from corvid.operators.text import lexicon_term_count
 from corvid.operators.windows import latest_per_key
@@ -134,6 +141,29 @@ def review_rows(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(subjects, "teacher_id", "left").select("teacher_id", "no", "subject", "text", "review_date")
 
 
+def listing_observations(spark: SparkSession, pages: DataFrame) -> DataFrame:
+    """Search-listing pages to observations: url, post id, created time, views, comment count.
+
+    The keyword is the page url's ``q`` parameter; the poll time is the fetch time;
+    a missing comment count is 0 and views accept the ``k``/``M``/``G`` suffixes.
+    """
+    ship_package(spark)
+    items = extract_listing(pages.filter(good_fetch()), ["page_id", "url", "fetched_at"])
+    href = F.col("href")
+    return items.select(
+        F.when(href.startswith("/"), F.concat(F.lit(FORUM_ROOT), href)).otherwise(href).alias("url"),
+        "post_id",
+        F.lit("CHANGED").alias("status"),
+        "view_text",
+        F.when(F.col("reply_text").isNull(), F.lit(0).cast("bigint")).otherwise(plain_int(F.trim("reply_text")))
+        .alias("comment_count"),
+        extract_timestamp("time_text").alias("created_at"),
+        F.col("fetched_at").alias("checked_at"),
+        F.url_decode(F.regexp_extract(F.col("url"), r"[?&]q=([^&]*)", 1)).alias("keyword"),
+        parse_si_count("view_text").alias("view"),
+    )
+
+
 # --- GDP and region tables ------------------------------------------------------
 
 
