@@ -77,9 +77,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A table as a streaming source: new files of ``name`` in ``root`` become micro-batches."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+def stream_table(
+    spark: SparkSession, root: str, name: str, max_files: int | None = None, folder: str | None = None,
+) -> DataFrame:
+    """A table as a streaming source with its declared schema.
+
+    By default the table is the file ``<name>.parquet`` inside ``root``; with
+    ``folder``, every Parquet file landing in that folder is a new part of the table.
+    New files become micro-batches (``max_files`` per batch when given).
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(root.rstrip("/"))
+    if folder is not None:
+        return reader.parquet(folder)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root.rstrip("/"))

@@ -34,13 +34,15 @@ def _run(writer, available_now: bool = True):
     return q
 
 
-def dedup_posts(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
+def dedup_posts(
+    spark: SparkSession, root: str, out: str, max_files: int | None = None, folder: str | None = None,
+) -> DataFrame:
     """Emit each post id once; ids seen in earlier batches or runs are never emitted again.
 
     Exact dedup keeps every seen id in the (checkpointed) state store, partitioned
     by id across the shuffle partitions. Returns the emitted rows read from the sink.
     """
-    posts = stream_table(spark, root, "community_posts", max_files)
+    posts = stream_table(spark, root, "community_posts", max_files, folder)
     writer = (
         posts.dropDuplicates(["id"]).writeStream.format("parquet")
         .option("path", f"{out}/posts").option("checkpointLocation", f"{out}/checkpoint")
@@ -63,12 +65,14 @@ def comment_rows(pages: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def land_comments(spark: SparkSession, root: str, out: str, max_files: int | None = None) -> DataFrame:
+def land_comments(
+    spark: SparkSession, root: str, out: str, max_files: int | None = None, folder: str | None = None,
+) -> DataFrame:
     """Land every comment of newly fetched post pages once, with one audit row per
     (checked_at, keyword_key); returns the landed comments."""
     ship_package(spark)
     state = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
-    rows = comment_rows(stream_table(spark, root, "fetched_pages", max_files), state)
+    rows = comment_rows(stream_table(spark, root, "fetched_pages", max_files, folder), state)
     comments = (
         rows.writeStream.format("parquet").partitionBy("date", "hour", "minute", "keyword_key")
         .option("path", f"{out}/comments").option("checkpointLocation", f"{out}/checkpoint_comments")
@@ -116,6 +120,7 @@ def latest_state(spark: SparkSession, out: str, before: int | None = None) -> Da
 
 def track_changes_stream(
     spark: SparkSession, root: str, out: str, threshold: int, max_files: int | None = None,
+    folder: str | None = None,
 ) -> DataFrame:
     """The change-tracking upsert over observations arriving as a stream.
 
@@ -139,7 +144,7 @@ def track_changes_stream(
         nxt.write.mode("overwrite").parquet(f"{out}/state/v={batch_id:012d}")
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
 
-    obs = stream_table(spark, root, "forum_observations", max_files)
+    obs = stream_table(spark, root, "forum_observations", max_files, folder)
     _run(obs.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint"))
     final = latest_state(spark, out)
     if final is None:
