@@ -190,8 +190,13 @@ def strip_fence(col: ColumnOrName) -> Column:
 
 
 def parse_fenced_json(col: ColumnOrName, schema) -> Column:
-    """Strip a Markdown fence and parse JSON with ``schema``; NULL when it does not parse."""
-    return F.from_json(strip_fence(col), schema, {"mode": "PERMISSIVE"})
+    """Strip a Markdown fence and parse JSON with ``schema``; NULL when it does not parse.
+
+    ``from_json`` turns malformed text into a struct of NULLs, so validity is
+    checked first with ``try_parse_json``.
+    """
+    text = strip_fence(col)
+    return F.when(F.try_parse_json(text).isNotNull(), F.from_json(text, schema, {"mode": "PERMISSIVE"}))
 
 
 def percent_encode(col: ColumnOrName) -> Column:
