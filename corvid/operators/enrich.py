@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvid.functions.columns import parse_fenced_json
+from corvid.session import ship_package
 
 POST_LABEL_KEY = "게시글 감정"
 COMMENTS_KEY = "comment_sentiments"
@@ -75,6 +76,7 @@ def enrich_sentiment(posts: DataFrame, classifier: Callable[[dict], str], key: s
     Returns ``key, title, content, sentiment, reply_ok`` and ``comments`` where each
     comment struct gains a ``sentiment`` field.
     """
+    ship_package(posts.sparkSession)
     key_type = posts.schema[key].dataType
     ask_schema = T.StructType([T.StructField(key, key_type), T.StructField("reply", T.StringType())])
     replies = posts.select(key, "title", "content", "comments").mapInPandas(_ask(classifier, key), ask_schema)

@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from corvid.session import ship_package
+
 VOID_TAGS = {
     "area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source",
     "track", "wbr",
@@ -276,6 +278,7 @@ def map_pages(
     ``extract`` returns one dict per page, or a list of dicts (one output row each)
     when ``many``. Only ``keep`` and ``html`` cross into Python.
     """
+    ship_package(pages.sparkSession)
     schema = T.StructType([pages.schema[c] for c in keep] + fields)
     names = schema.names
 

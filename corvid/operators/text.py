@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from corvid.operators.porter import stem
 from corvid.operators.windows import top_k_per_group
+from corvid.session import ship_package
 
 # Whitespace for plain word counts: space, tab, newline and carriage return.
 WHITESPACE = r"[ \t\n\r]+"
@@ -127,6 +128,7 @@ def normalize_tokens(
     per distinct lemma and is joined back, so Python work grows with the vocabulary.
     Returns ``keep`` columns plus ``position`` (0-based within the text) and ``token``.
     """
+    ship_package(df.sparkSession)
     pattern = r"[\p{L}\p{N}_]+(?:'[\p{L}]+)?|'[\p{L}]+|[^\p{L}\p{N}_\s]+"
     toks = df.select(*keep, F.posexplode(regex_tokens(text, pattern)).alias("position", "raw"))
     toks = toks.filter(F.length("raw") >= 3).withColumn("word", F.lower("raw"))

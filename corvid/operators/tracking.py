@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from corvid.operators.quality import validate_observations
 from corvid.operators.sequence import assign_ids
-from corvid.session import checkpoint_root
+from corvid.session import checkpoint_root, ship_package
 
 BLOCKED = {"FAILED", "BANNED"}
 
@@ -126,6 +126,7 @@ def track_changes(
     validated here and only rows without a reason are applied.
     """
     spark = state.sparkSession
+    ship_package(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if "last_seen" not in state.columns:
         state = state.withColumn("last_seen", F.lit(None).cast("timestamp_ntz"))

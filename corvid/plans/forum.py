@@ -101,8 +101,14 @@ def detail_etl(spark: SparkSession, root: str) -> DataFrame:
         *time_partitions("fetched_at"), "keywords_key",
     )
     out = run_dir(spark, "forum_detail_etl")
-    landed_posts = sink_partitioned(posts, f"{out}/posts", PARTITIONS, POST_SCHEMA)
-    landed_comments = sink_partitioned(comments, f"{out}/comments", PARTITIONS, COMMENT_SCHEMA)
+    # Each run lands in its own folder, so no existing partition needs preserving.
+    landed_posts = sink_partitioned(
+        posts, f"{out}/posts", PARTITIONS, POST_SCHEMA, spread=["url"], replace_written_only=False
+    )
+    landed_comments = sink_partitioned(
+        comments, f"{out}/comments", PARTITIONS, COMMENT_SCHEMA, spread=["post_id", "comment_no"],
+        replace_written_only=False,
+    )
     written = landed_posts.select("checked_at", "keywords_key").unionByName(
         landed_comments.select("checked_at", "keywords_key")
     )

@@ -73,7 +73,7 @@ def clean_export(spark: SparkSession, root: str, out_path: str | None = None) ->
     clean = clean_trips(trips).withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime"))
     path = out_path or f"{run_dir(spark, 'trip_clean_export')}/trips"
     schema = T.StructType([*SCHEMAS["trip_records"].fields, T.StructField("dropoff_date", T.DateType())])
-    return sink_partitioned(clean, path, ["dropoff_date"], schema)
+    return sink_partitioned(clean, path, ["dropoff_date"], schema, spread=["tpep_dropoff_datetime"])
 
 
 def od_share(spark: SparkSession, root: str, target: int = 236, k: int = 20) -> DataFrame:

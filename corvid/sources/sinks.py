@@ -33,18 +33,30 @@ def sink_partitioned(
     path: str,
     partition_cols: list[str],
     schema: T.StructType | None = None,
+    spread: list[str] | None = None,
+    replace_written_only: bool = True,
 ) -> DataFrame:
-    """Parquet partitioned by ``partition_cols``, replacing only the partitions written.
-
-    Rows are sorted by the partition columns inside each task, so a task keeps one
-    open file at a time instead of one per partition value. No shuffle is added:
-    a hot partition value is still spread over every task that holds its rows.
+    """Parquet partitioned by ``partition_cols``.
+
+    With ``replace_written_only`` (dynamic partition overwrite) only the partitions
+    present in ``df`` are replaced, so re-running one day leaves the other days; a
+    job writing into a fresh folder can skip the staging and renames that costs.
+
+    Rows are range-partitioned on the partition columns plus ``spread`` (a column
+    that varies inside one partition value), so each task writes a contiguous run of
+    partition values, a hot value is split over several tasks rather than one, and
+    the file count stays near the task count plus the number of values. The task
+    count is explicit (``spark.sql.shuffle.partitions``): file creation, not data
+    volume, dominates such writes, so they must not be coalesced into one task.
     """
     out = conform(df, schema) if schema is not None else df
+    keys = [*partition_cols, *(spread or [])]
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        out.sortWithinPartitions(*partition_cols)
+        out.repartitionByRange(tasks, *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "dynamic" if replace_written_only else "static")
         .partitionBy(*partition_cols)
         .parquet(path)
     )

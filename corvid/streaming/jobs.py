@@ -69,17 +69,27 @@ def land_comments(
     spark: SparkSession, root: str, out: str, max_files: int | None = None, folder: str | None = None,
 ) -> DataFrame:
     """Land every comment of newly fetched post pages once, with one audit row per
-    (checked_at, keyword_key); returns the landed comments."""
+    (checked_at, keyword_key); returns the landed comments.
+
+    Two chained streams: the first parses pages and lands comments (file sink,
+    exactly once, hash-partitioned on the partition columns so every task writes
+    its own folders); the second reads the landed folder, whose sink log lists only
+    committed files, and appends the audit rows, so an audit row never describes
+    data that failed to land and pages are parsed once.
+    """
     ship_package(spark)
     state = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
     rows = comment_rows(stream_table(spark, root, "fetched_pages", max_files, folder), state)
+    parts = ["date", "hour", "minute", "keyword_key"]
     comments = (
-        rows.writeStream.format("parquet").partitionBy("date", "hour", "minute", "keyword_key")
+        rows.repartition(*parts).writeStream.format("parquet").partitionBy(*parts)
         .option("path", f"{out}/comments").option("checkpointLocation", f"{out}/checkpoint_comments")
         .outputMode("append")
     )
+    _run(comments)
+    landed_stream = spark.readStream.schema(spark.read.parquet(f"{out}/comments").schema).parquet(f"{out}/comments")
     audit_rows = (
-        rows.select("checked_at", "keyword_key")
+        landed_stream.select("checked_at", "keyword_key")
         .withColumn("_event", F.col("checked_at").cast("timestamp"))
         .withWatermark("_event", "1 day")
         .dropDuplicates(["checked_at", "keyword_key", "_event"])
@@ -90,7 +100,6 @@ def land_comments(
         audit_rows.writeStream.format("parquet").option("path", f"{out}/audit")
         .option("checkpointLocation", f"{out}/checkpoint_audit").outputMode("append")
     )
-    _run(comments)
     _run(audit)
     landed = spark.read.parquet(f"{out}/comments")
     return landed.select(
