@@ -157,6 +157,18 @@ def top_posts_resorted(spark: SparkSession, root: str, k: int = 10) -> DataFrame
     )
 
 
+def same_time_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Seconds at which two or more canonical posts were created, with how many share each.
+
+    The grouped form of "posts created at the same second": its size grows with
+    the number of shared seconds, never with the square of a group.
+    """
+    return (
+        _posts(spark, root).groupBy("created_utc").agg(F.count(F.lit(1)).alias("posts"))
+        .filter(F.col("posts") >= 2)
+    )
+
+
 def titles_like(spark: SparkSession, root: str, pattern: str = "%pan%") -> DataFrame:
     """Posts per community whose title matches a LIKE pattern, ASCII case ignored."""
     return (
@@ -249,3 +261,8 @@ SELECT community, count(*) AS posts FROM canon
 WHERE translate(title, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') LIKE '%pan%'
 GROUP BY 1
 """
+
+COMMUNITY_SAME_TIME_GROUPS_SQL = f"""
+WITH {_CANON_SQL}
+SELECT created_utc, count(*) AS posts FROM canon GROUP BY created_utc HAVING count(*) >= 2
+"""

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.columns import parse_log_time, try_cast
+from corvid.functions.columns import parse_log_time, to_http_date, try_cast
 from corvid.operators.sequence import carry_last, exact_percentiles
 from corvid.plans.common import load
 
@@ -82,6 +82,16 @@ def latest_access_per_url(spark: SparkSession, root: str) -> DataFrame:
     return ev.groupBy("url").agg(best).select("url", F.col("_b.time").alias("last_access"), F.col("_b.line_no").alias("line_no"))
 
 
+def fetch_if_modified_since(spark: SparkSession, root: str, log_zone: str = "Asia/Seoul") -> DataFrame:
+    """Per URL, the ``If-Modified-Since`` header for its next conditional fetch.
+
+    The latest recorded access (log times are wall time in ``log_zone``) is shifted
+    to GMT and formatted as an HTTP date, so an unchanged page answers 304.
+    """
+    latest = latest_access_per_url(spark, root)
+    return latest.select("url", "last_access", to_http_date("last_access", log_zone).alias("if_modified_since"))
+
+
 # Reference SQL (DuckDB). Month names map through strptime's %B.
 _PARSED_SQL = """
 parsed AS (
@@ -117,3 +127,9 @@ WITH {_PARSED_SQL}
 SELECT trim(url) AS url, max(time) AS last_access, arg_max(line_no, (time, line_no)) AS line_no
 FROM ev WHERE event = 'end' AND url IS NOT NULL AND trim(url) <> '' GROUP BY 1
 """
+
+FETCH_IF_MODIFIED_SINCE_SQL = f"""
+WITH a AS ({LATEST_ACCESS_PER_URL_SQL})
+SELECT url, last_access, strftime(last_access - INTERVAL 9 HOUR, '%a, %d %b %Y %H:%M:%S GMT') AS if_modified_since
+FROM a
+"""

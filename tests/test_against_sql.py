@@ -42,9 +42,11 @@ CASES = [
     (community.orphan_comments, community.COMMUNITY_ORPHAN_COMMENTS_SQL),
     (community.top_posts_resorted, community.TOP_POSTS_RESORTED_SQL),
     (community.titles_like, community.TITLES_LIKE_SQL),
+    (community.same_time_groups, community.COMMUNITY_SAME_TIME_GROUPS_SQL),
     (runlog.run_stage_durations, runlog.RUN_STAGE_DURATIONS_SQL),
     (runlog.stage_duration_summary, runlog.STAGE_DURATION_SUMMARY_SQL),
     (runlog.latest_access_per_url, runlog.LATEST_ACCESS_PER_URL_SQL),
+    (runlog.fetch_if_modified_since, runlog.FETCH_IF_MODIFIED_SINCE_SQL),
     (tracker.validate, tracker.FORUM_VALIDATE_OBSERVATIONS_SQL),
     (tracker.pending_posts, tracker.FORUM_PENDING_POSTS_SQL),
     (tracker.claim, tracker.FORUM_CLAIM_BATCH_SQL),
