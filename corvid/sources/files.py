@@ -48,7 +48,7 @@ def scan_text(spark: SparkSession, path: str, whole: bool = False) -> DataFrame:
 def scan_json(
     spark: SparkSession,
     path: str,
-    schema: T.StructType,
+    schema: T.StructType | str,
     field: str | None = None,
 ) -> DataFrame:
     """A JSON document holding an array of records, or an object with one under ``field``.
@@ -56,6 +56,8 @@ def scan_json(
     The document is read whole (``multiLine``) and its records are exploded into
     rows with the given record schema.
     """
+    if isinstance(schema, str):
+        schema = spark.createDataFrame([], schema).schema
     if field is None:
         return spark.read.schema(schema).option("multiLine", "true").json(path)
     wrapper = T.StructType([T.StructField(field, T.ArrayType(schema), True)])

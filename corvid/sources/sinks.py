@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Fixed output schema: fields in schema order, cast; extras dropped, absent ones NULL."""
+    if isinstance(schema, str):
+        schema = df.sparkSession.createDataFrame([], schema).schema
     present = set(df.columns)
     cols = [
         (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)
