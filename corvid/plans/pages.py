@@ -249,17 +249,16 @@ def country_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
 def resolve_snapshots(pages: DataFrame) -> DataFrame:
     """Each fetch's effective body: fresh on 200, the latest earlier good body on 304, else ''.
 
-    The "latest earlier good fetch" is carried per url in day buckets, so a url
+    The "latest earlier good fetch" is carried per url in hour buckets, so a url
     fetched very often is spread over many tasks; only page ids are carried, and
     the bodies are joined back once.
     """
+    hour = F.datediff(F.to_date("fetched_at"), F.lit("1970-01-01").cast("date")) * 24 + F.hour("fetched_at")
     marked = pages.select(
         "page_id", "url", "fetched_at", "http_status",
         F.when(good_fetch(), F.col("page_id")).alias("_good_id"),
     )
-    carried = carry_last(
-        marked, ["url"], ["fetched_at", "page_id"], F.col("_good_id"), F.to_date("fetched_at"), "_saved_id"
-    )
+    carried = carry_last(marked, ["url"], ["fetched_at", "page_id"], F.col("_good_id"), hour, "_saved_id")
     src = F.when(F.col("_good_id").isNotNull(), F.col("page_id")).when(F.col("http_status") == 304, F.col("_saved_id"))
     bodies = pages.filter(good_fetch()).select(F.col("page_id").alias("_src"), F.col("html").alias("_body"))
     out = carried.withColumn("_src_id", src).join(bodies, F.col("_src_id") == F.col("_src"), "left")

@@ -77,10 +77,10 @@ def thread_polarity_terms(spark: SparkSession, root: str) -> DataFrame:
     side = F.when(F.col("score") >= POSITIVE_AT, "positive").when(F.col("score") <= NEGATIVE_AT, "negative")
     c = c.withColumn("side", side).filter(F.col("side").isNotNull())
     words = tx.explode_tokens(c, F.split(F.col("text"), r"\s+"), ["title", "side"]).filter(F.col("word") != "")
-    words = tx.remove_stopwords(words, THREAD_STOP_WORDS)
+    counts = tx.count_terms(tx.remove_stopwords(words, THREAD_STOP_WORDS), ["title", "side"])
+    # Counted first, so the anti join sees one row per (title, side, word), not every token.
     title_stops = threads.select("title", F.explode("stopwords").alias("word"))
-    words = tx.remove_group_stopwords(words, title_stops, "title")
-    return tx.count_terms(words, ["title", "side"])
+    return tx.remove_group_stopwords(counts, title_stops, "title").select("title", "side", "word", "n")
 
 
 def tweet_daily_class_counts(spark: SparkSession, root: str) -> DataFrame:
