@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column | None:
-    conds = [left[c].eqNullSafe(right[c]) for c in cols]
-    return reduce(lambda a, b: a & b, conds) if conds else None
-
-
 def ordinal_positions(
     df: DataFrame,
     group_cols: list[str],

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.functions.columns import try_cast
-from corvid.operators.windows import latest_per_key, rank_in_group, top_k_mean
+from corvid.operators.windows import latest_per_key, top_k_mean
 from corvid.plans.common import load
 from corvid.session import run_dir
 from corvid.sources.sinks import sink_parquet, sink_table
