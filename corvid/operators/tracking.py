@@ -45,18 +45,20 @@ STATE_SCHEMA = T.StructType([
 # which a stream uses to ignore observations that arrive late.
 FOLD_SCHEMA = T.StructType([*STATE_SCHEMA.fields, T.StructField("last_seen", T.TimestampNTZType())])
 
-_ORDER = ["checked_at", "view", "comment_count", "keyword", "status"]
+# Observation order per url: the rule's keys (NULLs first), then tie-breakers that
+# make the order total for rows that differ elsewhere.
+ORDER = ["checked_at", "view", "comment_count", "keyword", "status", "post_id", "created_at"]
 
 
-def _missing(v) -> bool:
+def is_missing(v) -> bool:
     return v is None or (not isinstance(v, (list, str)) and pd.isna(v))
 
 
 def apply_observation(st: dict | None, ob: dict, threshold: int) -> dict | None:
     """One step of the fold on plain dicts; returns the new state (or the same object)."""
-    kw = None if _missing(ob["keyword"]) else ob["keyword"]
+    kw = None if is_missing(ob["keyword"]) else ob["keyword"]
     if st is None:
-        if any(_missing(ob[k]) for k in ("post_id", "view", "comment_count", "created_at")) or kw is None:
+        if any(is_missing(ob[k]) for k in ("post_id", "view", "comment_count", "created_at")) or kw is None:
             return None
         return {
             "id": None, "url": ob["url"], "post_id": ob["post_id"], "status": ob["status"],
@@ -68,12 +70,12 @@ def apply_observation(st: dict | None, ob: dict, threshold: int) -> dict | None:
         if ob["status"] in BLOCKED:
             st["status"], st["checked_at"] = ob["status"], ob["checked_at"]
         return st
-    if _missing(ob["view"]) or _missing(ob["comment_count"]):
+    if is_missing(ob["view"]) or is_missing(ob["comment_count"]):
         return st
     view, cc = int(ob["view"]), int(ob["comment_count"])
     new_kw = kw is not None and kw != "" and kw not in st["keywords"]
-    rose = (not _missing(st["view"]) and view - int(st["view"]) > threshold) or (
-        not _missing(st["comment_count"]) and cc > int(st["comment_count"])
+    rose = (not is_missing(st["view"]) and view - int(st["view"]) > threshold) or (
+        not is_missing(st["comment_count"]) and cc > int(st["comment_count"])
     )
     if rose or new_kw:
         st["status"], st["view"], st["comment_count"] = ob["status"], view, cc
@@ -98,7 +100,7 @@ def _fold(threshold: int):
                 if rec["_kind"] == 0:
                     st = {k: rec[k] for k in STATE_SCHEMA.names}
                     st["keywords"] = [] if rec["keywords"] is None else list(rec["keywords"])
-                    before = None if _missing(rec["last_seen"]) else rec["last_seen"]
+                    before = None if is_missing(rec["last_seen"]) else rec["last_seen"]
                     seen = before
                     continue
                 if before is not None and rec["checked_at"] <= before:
@@ -140,7 +142,7 @@ def track_changes(
         "checked_at", F.lit(None).cast("string").alias("keyword"), "id", "keywords", "last_seen",
     )
     both = st.unionByName(obs, allowMissingColumns=True)
-    ordered = both.repartition(n, "url").sortWithinPartitions("url", "_kind", *_ORDER)
+    ordered = both.repartition(n, "url").sortWithinPartitions("url", "_kind", *ORDER)
     # The fold feeds two branches (kept ids, new ids); checkpointing runs it once.
     checkpoint_root(spark)
     folded = ordered.mapInPandas(_fold(threshold), FOLD_SCHEMA).checkpoint()

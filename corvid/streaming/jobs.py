@@ -7,20 +7,25 @@ restart resumes after the last committed batch:
 - ``dedup_posts``: each post id emitted once across polls (file sink, exactly once).
 - ``land_comments``: comments of newly fetched post pages, partitioned by poll time
   and keyword key, plus audit rows (two file sinks, exactly once).
-- ``track_changes_stream``: the change-tracking upsert with state across batches,
-  kept as versioned snapshots written by ``foreachBatch``.
+- ``track_changes_stream``: the change-tracking upsert with per-url state kept in
+  the state store (``applyInPandasWithState``), updates appended to a file sink.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
 from corvid.functions.columns import keyword_partition_key
 from corvid.operators.html import extract_posts
 from corvid.operators.quality import validate_observations
-from corvid.operators.tracking import FOLD_SCHEMA, STATE_SCHEMA, track_changes
+from corvid.operators.sequence import assign_ids
+from corvid.operators.tracking import FOLD_SCHEMA, ORDER, STATE_SCHEMA, apply_observation, is_missing
+from corvid.operators.windows import latest_per_key
 from corvid.plans.forum import time_partitions
 from corvid.plans.pages import post_comments, post_pages
 from corvid.session import ship_package
@@ -107,24 +112,56 @@ def land_comments(
     )
 
 
-def _committed_versions(spark: SparkSession, out: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(f"{out}/commits")
-    except AnalysisException:
-        return None
-
-
-def latest_state(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The newest committed state snapshot (older than batch ``before`` if given)."""
-    commits = _committed_versions(spark, out)
-    if commits is None:
-        return None
-    if before is not None:
-        commits = commits.filter(F.col("batch_id") < before)
-    last = commits.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return spark.read.schema(FOLD_SCHEMA).parquet(f"{out}/state/v={last:012d}")
+UPDATE_SCHEMA = T.StructType([*FOLD_SCHEMA.fields, T.StructField("version", T.LongType())])
+_STORED = [f.name for f in STATE_SCHEMA.fields if f.name != "url"]
+KEPT_SCHEMA = T.StructType(
+    [f for f in STATE_SCHEMA.fields if f.name != "url"]
+    + [T.StructField("last_seen", T.TimestampNTZType()), T.StructField("version", T.LongType())]
+)
+
+
+def _url_updates(threshold: int):
+    """State function: apply one micro-batch of a url's observations to its stored state."""
+    names = UPDATE_SCHEMA.names
+
+    def update(key, batches, state):
+        rows = pd.concat(list(batches), ignore_index=True)
+        if state.exists:
+            st = dict(zip(KEPT_SCHEMA.names, state.get))
+            before, version = st.pop("last_seen"), st.pop("version")
+            st["url"] = key[0]
+            st["keywords"] = list(st["keywords"] or [])
+        else:
+            first = rows.iloc[0]
+            before, version, st = None, 0, None
+            if not is_missing(first["_t_id"]):
+                st = {"url": key[0], **{k: first[f"_t_{k}"] for k in _STORED}}
+                st["id"] = int(st["id"])
+                st["keywords"] = list(st["keywords"]) if st["keywords"] is not None else []
+        seen = before
+        for rec in rows.sort_values(ORDER, na_position="first", kind="mergesort").to_dict("records"):
+            if before is not None and rec["checked_at"] <= before:
+                continue  # not later than the last observation applied in an earlier batch
+            st = apply_observation(st, rec, threshold)
+            seen = rec["checked_at"] if seen is None else max(seen, rec["checked_at"])
+        if st is None:
+            return
+        version += 1
+        state.update(tuple([*(st[k] for k in _STORED), seen, version]))
+        yield pd.DataFrame([{**st, "last_seen": seen, "version": version}], columns=names)
+
+    return update
+
+
+def merge_updates(initial: DataFrame, updates: DataFrame) -> DataFrame:
+    """The current state: each url's latest update, tracked urls without updates as
+    they were, and ids for new urls after the prior maximum (in url order)."""
+    latest = latest_per_key(updates, ["url"], ["version"], [c for c in STATE_SCHEMA.names if c != "url"])
+    untouched = initial.join(latest.select("url"), "url", "left_anti").select(*STATE_SCHEMA.names)
+    known = latest.filter(F.col("id").isNotNull()).select(*STATE_SCHEMA.names)
+    max_id = initial.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    new = assign_ids(latest.filter(F.col("id").isNull()).drop("id"), ["url"], max_id + 1)
+    return untouched.unionByName(known).unionByName(new.select(*STATE_SCHEMA.names))
 
 
 def track_changes_stream(
@@ -133,29 +170,38 @@ def track_changes_stream(
 ) -> DataFrame:
     """The change-tracking upsert over observations arriving as a stream.
 
-    Each micro-batch folds its valid observations into the previous committed
-    snapshot (the tracker table before the first batch), writes the new snapshot
-    as version ``batch_id`` and then records the commit. A re-run batch rewrites
-    the same version from the same inputs, so retries and restarts neither lose
-    nor double-apply observations; per url, observations not later than the last
-    one applied in an earlier batch are ignored. Returns the final state.
+    Valid observations are joined to the tracker table (a stream-static join that
+    gives each url its starting state) and folded per url with
+    ``applyInPandasWithState``: the state store keeps every url's current state and
+    the time of its last applied observation, so a micro-batch touches only the urls
+    it observes and a late observation (not later than one applied in an earlier
+    batch) is ignored. Updated states are appended to a file sink with a version;
+    rejected observations go to a quarantine sink. Both sinks are exactly once, and
+    a restart resumes from the checkpointed state. Returns the current state merged
+    from the tracker table and the latest update per url.
     """
     ship_package(spark)
     initial = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        prev = latest_state(spark, out, before=batch_id)
-        base = prev if prev is not None else initial
-        validate_observations(batch).filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(
-            f"{out}/quarantine/batch={batch_id}"
+    checked = validate_observations(stream_table(spark, root, "forum_observations", max_files, folder))
+    quarantine = (
+        checked.filter(F.col("reason").isNotNull()).writeStream.format("parquet")
+        .option("path", f"{out}/quarantine").option("checkpointLocation", f"{out}/checkpoint_quarantine")
+        .outputMode("append")
+    )
+    tracked = initial.select(F.col("url").alias("_t_url"), *[F.col(c).alias(f"_t_{c}") for c in _STORED])
+    valid = checked.filter(F.col("reason").isNull()).drop("reason")
+    with_start = valid.join(tracked, F.col("url") == F.col("_t_url"), "left").drop("_t_url")
+    updates = (
+        with_start.groupBy("url").applyInPandasWithState(
+            _url_updates(threshold), UPDATE_SCHEMA, KEPT_SCHEMA, "append", GroupStateTimeout.NoTimeout
         )
-        nxt = track_changes(base, batch, threshold, with_last_seen=True)
-        nxt.write.mode("overwrite").parquet(f"{out}/state/v={batch_id:012d}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{out}/commits")
-
-    obs = stream_table(spark, root, "forum_observations", max_files, folder)
-    _run(obs.writeStream.foreachBatch(process).option("checkpointLocation", f"{out}/checkpoint"))
-    final = latest_state(spark, out)
-    if final is None:
-        return initial.select(*STATE_SCHEMA.names)
-    return final.select(*STATE_SCHEMA.names)
+        .writeStream.format("parquet").option("path", f"{out}/updates")
+        .option("checkpointLocation", f"{out}/checkpoint_updates").outputMode("append")
+    )
+    _run(quarantine)
+    _run(updates)
+    try:
+        landed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates")
+    except AnalysisException:
+        landed = spark.createDataFrame([], UPDATE_SCHEMA)
+    return merge_updates(initial, landed)

@@ -42,7 +42,8 @@ def model(state_rows: list[dict], obs_rows: list[dict], threshold: int) -> dict:
         valid.append(dict(o, view=view))
 
     def key(o):
-        return tuple((v is not None, v) for v in (o["checked_at"], o["view"], o["comment_count"], o["keyword"], o["status"]))
+        keys = (o["checked_at"], o["view"], o["comment_count"], o["keyword"], o["status"], o["post_id"], o["created_at"])
+        return tuple((v is not None, v) for v in keys)
 
     new_urls = []
     for o in sorted(valid, key=lambda o: (o["url"], key(o))):
@@ -153,7 +154,6 @@ def test_streamed_batches_equal_one_batch(spark, sf0001, tmp_path):
     obs.filter(~(F.col("checked_at") < cut)).coalesce(1).write.mode("append").parquet(folder)
     final = track_changes_stream(spark, sf0001, out, THRESHOLD, folder=folder)
     whole = track_changes(read_table(spark, sf0001, "tracker_state"), obs, THRESHOLD)
-    cols = ["url", "status", "comment_count", "view", "created_at", "checked_at", "keywords"]
-    assert sorted(map(tuple, final.select(cols).collect())) == sorted(map(tuple, whole.select(cols).collect()))
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.select(*final.columns).collect()))
     again = track_changes_stream(spark, sf0001, out, THRESHOLD, folder=folder)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
