@@ -113,5 +113,6 @@ def detail_etl(spark: SparkSession, root: str) -> DataFrame:
         landed_comments.select("checked_at", "keywords_key")
     )
     sink_audit(written, f"{out}/audit", "checked_at", "keywords_key", PLATFORM, f"{out}/posts")
-    sink_parquet(apply_fetches(spark, state, pages), f"{out}/state")
+    # The latest good fetch of a tracked url is its latest post page: reuse the parse.
+    sink_parquet(apply_fetches(spark, state, pages, parsed), f"{out}/state")
     return landed_posts.select(*[f.name for f in POST_SCHEMA.fields if f.name not in PARTITIONS])

@@ -283,20 +283,28 @@ def resolve_page_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return resolve_snapshots(pages)
 
 
-def apply_fetches(spark: SparkSession, state: DataFrame, pages: DataFrame) -> DataFrame:
+def apply_fetches(
+    spark: SparkSession, state: DataFrame, pages: DataFrame, parsed_pages: DataFrame | None = None,
+) -> DataFrame:
     """Write back each tracked url's latest detail fetch.
 
     Good page: status UNCHANGED, checked_at = fetch time, view from the page when
     it is a plain integer (else stored), comment count from the page (0 when
     absent). Any other latest fetch: BANNED with the fetch time. No fetch: unchanged.
+    ``parsed_pages`` (``page_id, view_text, reply_text``) may hold pages a caller has
+    already parsed; only good latest fetches missing from it are parsed here.
     """
     fetches = pages.select("url", "page_id", "fetched_at", "http_status", F.col("html").isNotNull().alias("_has_html"))
     fetches = fetches.join(state.select("url"), "url", "left_semi")
     latest = latest_per_key(fetches, ["url"], ["fetched_at", "page_id"], ["page_id", "fetched_at", "http_status", "_has_html"])
     good_ids = latest.filter((F.col("http_status") == 200) & F.col("_has_html")).select("page_id")
-    good_pages = pages.join(good_ids, "page_id", "left_semi")
-    ship_package(spark)
-    parsed = extract_posts(good_pages, ["page_id"]).select("page_id", "view_text", "reply_text")
+    cols = ["page_id", "view_text", "reply_text"]
+    if parsed_pages is None:
+        parsed = extract_posts(pages.join(good_ids, "page_id", "left_semi"), ["page_id"]).select(*cols)
+    else:
+        missing = good_ids.join(parsed_pages.select("page_id"), "page_id", "left_anti")
+        rest = extract_posts(pages.join(missing, "page_id", "left_semi"), ["page_id"]).select(*cols)
+        parsed = parsed_pages.select(*cols).unionByName(rest)
     last = latest.select(
         F.col("url").alias("_lurl"), F.col("page_id").alias("_lpid"), F.col("fetched_at").alias("_lat"),
         F.col("http_status").alias("_lst"), "_has_html",
