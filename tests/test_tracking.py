@@ -27,7 +27,7 @@ def _si(text):
 
 
 def model(state_rows: list[dict], obs_rows: list[dict], threshold: int) -> dict:
-    """Sequential reference: validate, sort per url, apply the rules row by row."""
+    """Plain sequential model: validate, sort per url, apply the rules row by row."""
     state = {r["url"]: dict(r, keywords=list(r["keywords"] or [])) for r in state_rows}
     valid = []
     for o in obs_rows:
