@@ -19,6 +19,7 @@ from corvid.functions.columns import (
 )
 from corvid.operators.html import extract_listing, extract_posts, extract_reviews, extract_tables
 from corvid.operators.sequence import carry_last
+from corvid.operators import text as tx
 from corvid.operators.text import lexicon_term_count
 from corvid.operators.windows import latest_per_key
 from corvid.plans.common import load
@@ -164,6 +165,14 @@ def listing_observations(spark: SparkSession, pages: DataFrame) -> DataFrame:
     )
 
 
+def review_top_terms(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
+    """Per teacher, the k most frequent whitespace words of their reviews (ties by word)."""
+    reviews = review_rows(spark, root).filter(F.col("text").isNotNull())
+    words = tx.explode_tokens(reviews, tx.whitespace_tokens("text"), ["teacher_id", "subject"])
+    counts = tx.count_terms(words, ["teacher_id", "subject"])
+    return tx.top_terms(counts, ["teacher_id"], k).select("teacher_id", "subject", "rank", "word", "n")
+
+
 # --- GDP and region tables ------------------------------------------------------
 
 

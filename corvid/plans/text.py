@@ -52,6 +52,13 @@ def tweet_normalized_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tx.normalize_tokens(tweets, "text", ["id", "target"])
 
 
+def tweet_normalized_top_terms(spark: SparkSession, root: str, k: int = 200) -> DataFrame:
+    """Per target, the k most frequent normalised tokens (ties by token), rank 1..k."""
+    tokens = tweet_normalized_tokens(spark, root)
+    counts = tx.count_terms(tokens, ["target"], "token")
+    return tx.top_terms(counts, ["target"], k, "token").select("target", "rank", "token", "n")
+
+
 def tweet_corpus_difference(spark: SparkSession, root: str) -> DataFrame:
     """Words of positive posts that never occur in negative posts, with their counts.
 

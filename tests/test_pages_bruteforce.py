@@ -161,3 +161,19 @@ def test_gdp_table(spark, sf001, fetched):
     ]
     got = [tuple(r) for r in P.indicator_etl_html(spark, sf001).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_review_top_terms(spark, sf001):
+    from collections import Counter
+
+    reviews = P.review_rows(spark, sf001).collect()
+    per = {}
+    for r in reviews:
+        if r.text is not None:
+            per.setdefault(r.teacher_id, Counter()).update(t for t in re.split(r"[ \t\n\r]+", r.text) if t)
+    want = []
+    for t, c in per.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:50]
+        want += [(t, i, w, n) for i, (w, n) in enumerate(ranked, start=1)]
+    got = [(r.teacher_id, r["rank"], r.word, r.n) for r in P.review_top_terms(spark, sf001).collect()]
+    assert sorted(got) == sorted(want)

@@ -30,3 +30,20 @@ def test_normalize_tokens(spark):
     lemmas = spark.createDataFrame([("are", "be")], "word string, lemma string")
     got = [r["token"] for r in normalize_tokens(df, "text", ["id"], lemmas=lemmas).orderBy("position").collect()]
     assert got == ["like", "run", "cat", "connect", "world"]
+
+
+def test_normalized_top_terms_follow_token_counts(spark, sf0001):
+    from collections import Counter
+
+    from corvid.plans import text as plans_text
+
+    tokens = plans_text.tweet_normalized_tokens(spark, sf0001).collect()
+    counts = {}
+    for r in tokens:
+        counts.setdefault(r.target, Counter())[r.token] += 1
+    want = []
+    for target, c in counts.items():
+        ranked = sorted(c.items(), key=lambda kv: (-kv[1], kv[0]))[:200]
+        want += [(target, i, tok, n) for i, (tok, n) in enumerate(ranked, start=1)]
+    got = [tuple(r) for r in plans_text.tweet_normalized_top_terms(spark, sf0001).collect()]
+    assert sorted(got) == sorted(want)
