@@ -71,24 +71,26 @@ def zip_labels(items: F.Column, labels: F.Column, fields: list[str], label_field
 
 
 def enrich_sentiment(posts: DataFrame, classifier: Callable[[dict], str], key: str = "page_id") -> DataFrame:
-    """Posts (``key, title, content, comments``) with a post ``sentiment`` and comment labels.
+    """Posts (``key, title, content, comments``) plus a post ``sentiment`` and comment labels.
 
-    Returns ``key, title, content, sentiment, reply_ok`` and ``comments`` where each
-    comment struct gains a ``sentiment`` field.
+    Only the key and the reply text come back from Python (nested comment arrays
+    are costly to convert back); the replies are joined to ``posts`` on ``key``, so
+    an expensive ``posts`` plan should be checkpointed by the caller. Returns every
+    input column, ``sentiment``, ``reply_ok``, and ``comments`` where each comment
+    struct gains a ``sentiment`` field.
     """
     ship_package(posts.sparkSession)
-    key_type = posts.schema[key].dataType
-    ask_schema = T.StructType([T.StructField(key, key_type), T.StructField("reply", T.StringType())])
+    ask_schema = T.StructType([posts.schema[key], T.StructField("reply", T.StringType())])
     replies = posts.select(key, "title", "content", "comments").mapInPandas(_ask(classifier, key), ask_schema)
     parsed = replies.select(key, parse_fenced_json("reply", REPLY_SCHEMA).alias("_r"))
     joined = posts.join(parsed, key, "left")
     labels = F.col("_r").getField(COMMENTS_KEY)
     comment_fields = [f.name for f in posts.schema["comments"].dataType.elementType.fields]
-    labelled = zip_labels(F.col("comments"), labels, comment_fields, COMMENT_LABEL_KEY)
     post_label = F.when(F.col("_r").isNotNull(), F.coalesce(F.col("_r").getField(POST_LABEL_KEY), F.lit("neutral")))
+    others = [c for c in posts.columns if c != "comments"]
     return joined.select(
-        key, "title", "content", post_label.alias("sentiment"), F.col("_r").isNotNull().alias("reply_ok"),
-        labelled.alias("comments"),
+        *others, post_label.alias("sentiment"), F.col("_r").isNotNull().alias("reply_ok"),
+        zip_labels(F.col("comments"), labels, comment_fields, COMMENT_LABEL_KEY).alias("comments"),
     )
 
 
