@@ -85,31 +85,86 @@ def apply_observation(st: dict | None, ob: dict, threshold: int) -> dict | None:
     return st
 
 
+def _column(pdf: pd.DataFrame, name: str) -> list:
+    """A column as a Python list with None for missing values (vectorised)."""
+    col = pdf[name]
+    return col.astype(object).where(col.notna(), None).tolist()
+
+
 def _fold(threshold: int):
+    """The fold as a tight loop over plain column lists (no per-row dicts or pandas calls).
+
+    It implements exactly the rules of ``apply_observation``; times are compared as
+    integer nanoseconds and only the rows that change a state are materialised.
+    """
     names = FOLD_SCHEMA.names
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        url, st, before, seen = None, None, None, None
+        url = None
+        st = None  # [id, post_id, status, comment_count, view, created_at, checked_at, keywords]
+        kwset: set = set()
+        before = seen = None  # integer nanoseconds
+        seen_ts = None
+
+        def emit(out):
+            if st is not None:
+                out.append({
+                    "id": st[0], "url": url, "post_id": st[1], "status": st[2], "comment_count": st[3],
+                    "view": st[4], "created_at": st[5], "checked_at": st[6], "keywords": st[7],
+                    "last_seen": seen_ts,
+                })
+
         for pdf in batches:
-            out = []
-            for rec in pdf.to_dict("records"):
-                if rec["url"] != url:
-                    if st is not None:
-                        out.append({**st, "last_seen": seen})
-                    url, st, before, seen = rec["url"], None, None, None
-                if rec["_kind"] == 0:
-                    st = {k: rec[k] for k in STATE_SCHEMA.names}
-                    st["keywords"] = [] if rec["keywords"] is None else list(rec["keywords"])
-                    before = None if is_missing(rec["last_seen"]) else rec["last_seen"]
-                    seen = before
+            out: list = []
+            n = len(pdf)
+            urls, kinds = pdf["url"].tolist(), pdf["_kind"].tolist()
+            views, ccs = _column(pdf, "view"), _column(pdf, "comment_count")
+            kws, statuses, post_ids = _column(pdf, "keyword"), pdf["status"].tolist(), _column(pdf, "post_id")
+            created = pdf["created_at"].to_numpy()
+            checked = pdf["checked_at"].to_numpy()
+            checked_ns = checked.astype("datetime64[ns]").view("i8").tolist()
+            for i in range(n):
+                if urls[i] != url:
+                    emit(out)
+                    url, st, kwset, before, seen, seen_ts = urls[i], None, set(), None, None, None
+                if kinds[i] == 0:
+                    row = pdf.iloc[i]
+                    kw_list = [] if row["keywords"] is None else list(row["keywords"])
+                    st = [row["id"], row["post_id"], row["status"], row["comment_count"], row["view"],
+                          row["created_at"], row["checked_at"], kw_list]
+                    kwset = set(kw_list)
+                    if not is_missing(row["last_seen"]):
+                        seen_ts = row["last_seen"]
+                        before = seen = pd.Timestamp(seen_ts).value
                     continue
-                if before is not None and rec["checked_at"] <= before:
+                t = checked_ns[i]
+                if before is not None and t <= before:
                     continue  # not later than what an earlier run already applied
-                st = apply_observation(st, rec, threshold)
-                seen = rec["checked_at"] if seen is None else max(seen, rec["checked_at"])
+                kw, view, cc, status = kws[i], views[i], ccs[i], statuses[i]
+                if st is None:
+                    if None not in (post_ids[i], view, cc, kw) and not is_missing(created[i]):
+                        st = [None, post_ids[i], status, int(cc), int(view), created[i], checked[i],
+                              [kw] if kw != "" else []]
+                        kwset = set(st[7])
+                elif st[2] in BLOCKED:
+                    if status in BLOCKED:
+                        st[2], st[6] = status, checked[i]
+                elif view is not None and cc is not None:
+                    new_kw = kw is not None and kw != "" and kw not in kwset
+                    if new_kw or (st[4] is not None and view - st[4] > threshold) or (
+                        st[3] is not None and cc > st[3]
+                    ):
+                        st[2], st[3], st[4], st[5], st[6] = status, int(cc), int(view), created[i], checked[i]
+                        if new_kw:
+                            st[7] = [*st[7], kw]
+                            kwset.add(kw)
+                if seen is None or t > seen:
+                    seen, seen_ts = t, checked[i]
+            yield pd.DataFrame(out, columns=names)
+        out = []
+        emit(out)
+        if out:
             yield pd.DataFrame(out, columns=names)
-        if st is not None:
-            yield pd.DataFrame([{**st, "last_seen": seen}], columns=names)
 
     return run
 
