@@ -32,10 +32,11 @@ NON_TEXT_TAGS = {"script", "style"}
 class Element:
     """An element with its attributes and ordered children (elements or text strings)."""
 
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "index")
 
     def __init__(self, tag: str, attrs: dict[str, str | None], parent: Element | None):
         self.tag, self.attrs, self.children, self.parent = tag, attrs, [], parent
+        self.index: dict[str, list[Element]] | None = None  # set on the document root only
 
     @property
     def classes(self) -> list[str]:
@@ -52,11 +53,17 @@ class Element:
             yield el
             stack.extend(reversed([c for c in el.children if isinstance(c, Element)]))
 
+    def _candidates(self, tag: str | None):
+        # The document root keeps its elements by tag in document order.
+        if self.index is not None and tag is not None:
+            return self.index.get(tag, [])
+        return self.iter()
+
     def find(self, tag: str | None = None, cls: str | None = None) -> Element | None:
-        return next((e for e in self.iter() if e.matches(tag, cls)), None)
+        return next((e for e in self._candidates(tag) if e.matches(tag, cls)), None)
 
     def find_all(self, tag: str | None = None, cls: str | None = None) -> list[Element]:
-        return [e for e in self.iter() if e.matches(tag, cls)]
+        return [e for e in self._candidates(tag) if e.matches(tag, cls)]
 
     def text_nodes(self, skip: Callable[[Element], bool] | None = None) -> list[str]:
         out: list[str] = []
@@ -84,16 +91,22 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Element("#document", {}, None)
+        self.root.index = {}
         self.stack = [self.root]
 
-    def handle_starttag(self, tag, attrs):
+    def _add(self, tag, attrs) -> Element:
         el = Element(tag, dict(attrs), self.stack[-1])
         self.stack[-1].children.append(el)
+        self.root.index.setdefault(tag, []).append(el)
+        return el
+
+    def handle_starttag(self, tag, attrs):
+        el = self._add(tag, attrs)
         if tag not in VOID_TAGS:
             self.stack.append(el)
 
     def handle_startendtag(self, tag, attrs):
-        self.stack[-1].children.append(Element(tag, dict(attrs), self.stack[-1]))
+        self._add(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.stack) - 1, 0, -1):
