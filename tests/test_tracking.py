@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pandas as pd
+import pytest
 
 from corvid.operators.tracking import track_changes
 from corvid.sources.tables import SCHEMAS, read_table
@@ -74,10 +75,10 @@ def model(state_rows: list[dict], obs_rows: list[dict], threshold: int) -> dict:
     return state
 
 
-def _compare(spark, state_rows, obs_rows):
+def _compare(spark, state_rows, obs_rows, **fold_options):
     state = spark.createDataFrame(pd.DataFrame(state_rows, columns=SCHEMAS["tracker_state"].names), SCHEMAS["tracker_state"])
     obs = spark.createDataFrame(pd.DataFrame(obs_rows, columns=SCHEMAS["forum_observations"].names), SCHEMAS["forum_observations"])
-    got = {r["url"]: r.asDict() for r in track_changes(state, obs, THRESHOLD).collect()}
+    got = {r["url"]: r.asDict() for r in track_changes(state, obs, THRESHOLD, **fold_options).collect()}
     want = model(state_rows, obs_rows, THRESHOLD)
     assert set(got) == set(want)
     for url, w in want.items():
@@ -93,7 +94,8 @@ def _obs(url, minute, view_text, cc, kw, status="CHANGED", post_id="1"):
     }
 
 
-def test_edge_cases(spark):
+@pytest.mark.parametrize("fold_options", [{}, {"hot_rows": 2, "chunk_rows": 2}, {"hot_rows": 1, "chunk_rows": 1}])
+def test_edge_cases(spark, fold_options):
     # Made-up state and observations covering each rule.
     state = [
         {"id": 5, "url": "A", "post_id": "1", "status": "UNCHANGED", "comment_count": 1, "view": 100,
@@ -118,8 +120,11 @@ def test_edge_cases(spark):
         _obs("C", 2, "10", 0, "", post_id="3"),    # inserted with no keywords
         _obs("D", 1, "10", 0, None, post_id="4"),  # missing keyword: rejected
         _obs("E", 1, "1.5 k", 2, "k9", "BANNED", post_id="5"),  # complete BANNED row inserts a BANNED url
+        _obs("A", 10, "900", 2, "k4", "FAILED"),   # accepted FAILED row blocks A
+        _obs("A", 11, "5000", 9, "k5"),            # blocked: a CHANGED row does not apply
+        _obs("A", 12, None, None, None, "BANNED"),  # blocked: BANNED applies (status and time)
     ]
-    _compare(spark, state, obs)
+    _compare(spark, state, obs, **fold_options)
 
 
 def test_matches_model_on_tables(spark, sf0001):
@@ -157,3 +162,13 @@ def test_streamed_batches_equal_one_batch(spark, sf0001, tmp_path):
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.select(*final.columns).collect()))
     again = track_changes_stream(spark, sf0001, out, THRESHOLD, folder=folder)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
+
+
+@pytest.mark.parametrize("hot_rows,chunk_rows", [(20, 7), (5, 3), (100, 40)])
+def test_chunked_fold_of_hot_urls_is_exact(spark, sf0001, hot_rows, chunk_rows):
+    """Urls above ``hot_rows`` observations are folded in parallel chunks; same result."""
+    state = read_table(spark, sf0001, "tracker_state")
+    obs = read_table(spark, sf0001, "forum_observations")
+    plain = track_changes(state, obs, THRESHOLD, hot_rows=10**9)
+    chunked = track_changes(state, obs, THRESHOLD, hot_rows=hot_rows, chunk_rows=chunk_rows)
+    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, plain.collect()))
