@@ -195,13 +195,13 @@ def gdp_rows(spark: SparkSession, pages: DataFrame) -> DataFrame:
     body = rows.select("page_id", F.col("row_no").alias("_pos"), *[c.alias(f"c{i}") for i, c in enumerate(cell)])
     body = body.filter(~F.col("c0").eqNullSafe(WORLD_ROW))
     w = Window.partitionBy("page_id").orderBy("_pos")
-    return body.select(
-        F.row_number().over(w).alias("row_no"),
-        F.col("c0").alias("country"),
-        _amount("c1").alias("gdp_a"), try_cast("c2", "int").alias("year_a"),
-        _amount("c3").alias("gdp_b"), try_cast("c4", "int").alias("year_b"),
-        _amount("c5").alias("gdp_c"), try_cast("c6", "int").alias("year_c"),
-    )
+    pairs = []
+    for suffix, (a, y) in zip("abc", [("c1", "c2"), ("c3", "c4"), ("c5", "c6")]):
+        amount, year = _amount(a), try_cast(y, "int")
+        # A dash spanning both cells, or either cell unparseable, leaves the pair empty.
+        both = amount.isNotNull() & year.isNotNull()
+        pairs += [F.when(both, amount).alias(f"gdp_{suffix}"), F.when(both, year).alias(f"year_{suffix}")]
+    return body.select(F.row_number().over(w).alias("row_no"), F.col("c0").alias("country"), *pairs)
 
 
 def region_rows(spark: SparkSession, pages: DataFrame) -> DataFrame:

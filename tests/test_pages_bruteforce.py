@@ -154,9 +154,12 @@ def test_gdp_table(spark, sf001, fetched):
     continents = {}
     for r in [_cells(r) for r in re.findall(r"<tr>(.*?)</tr>", region, flags=re.S)][1:]:
         continents.setdefault(r[0], r[3])
+    def pair(amount: str, year: str) -> tuple:
+        a, y = _billions(amount), _year(year)
+        return (a, y) if a is not None and y is not None else (None, None)
+
     want = [
-        (i, r[0], _billions(r[1]), _year(r[2]), _billions(r[3]), _year(r[4]), _billions(r[5]), _year(r[6]),
-         continents.get(r[0]))
+        (i, r[0], *pair(r[1], r[2]), *pair(r[3], r[4]), *pair(r[5], r[6]), continents.get(r[0]))
         for i, r in enumerate(rows, start=1)
     ]
     got = [tuple(r) for r in P.indicator_etl_html(spark, sf001).collect()]
