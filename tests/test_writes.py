@@ -58,3 +58,30 @@ def test_indicator_table_replaced_and_rejects_reported(spark, sf0001):
     rejected = spark.read.parquet(f"{out}/rejected_docs")
     assert set(rejected.columns) >= {"doc_id", "indicator", "reason"}
     assert rejected.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_state_side_outputs(spark, sf0001):
+    from corvid.plans import community, text, tracker
+
+    state_rows = spark.read.parquet(f"{sf0001}/tracker_state.parquet").count()
+    new = tracker.register_new_urls(spark, sf0001).count()
+    appended = spark.read.parquet(f"{_latest_run(spark, 'tracker_register_new_urls')}/state")
+    assert appended.count() == state_rows + new
+    assert appended.select("id").distinct().count() == appended.count()
+
+    batch = tracker.claim(spark, sf0001).collect()
+    after = spark.read.parquet(f"{_latest_run(spark, 'forum_claim_batch')}/state")
+    claimed = {r.id for r in batch}
+    assert {r.id for r in after.filter(F.col("id").isin(*claimed)).collect() if r.status == "UNCHANGED"} == claimed
+    assert after.count() == state_rows
+
+    community.new_posts_monthly(spark, sf0001).collect()
+    stored = spark.read.parquet(f"{_latest_run(spark, 'community_new_posts')}/stored_posts")
+    assert stored.count() == stored.select("id").distinct().count()
+    assert stored.count() == spark.read.parquet(f"{sf0001}/community_posts.parquet").select("id").distinct().count()
+
+    rejected = text.tweet_unique_ids(spark, sf0001).count()
+    kept = spark.read.parquet(f"{_latest_run(spark, 'tweet_unique_ids')}/kept")
+    tweets = spark.read.parquet(f"{sf0001}/tweets.parquet")
+    assert kept.count() == kept.select("id").distinct().count() == tweets.select("id").distinct().count()
+    assert kept.count() + rejected == tweets.count()
