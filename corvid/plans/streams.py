@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corvid.plans.forum import THRESHOLD
 from corvid.session import run_dir
-from corvid.streaming.jobs import dedup_posts, land_comments, track_changes_stream
+from corvid.streaming.jobs import dedup_posts, land_comments, slot_views, track_changes_stream
 
 
 def community_stream_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -22,3 +22,8 @@ def forum_stream_landing(spark: SparkSession, root: str) -> DataFrame:
 def forum_stream_track_changes(spark: SparkSession, root: str, threshold: int = THRESHOLD) -> DataFrame:
     """The change-tracking upsert over observations arriving as a stream."""
     return track_changes_stream(spark, root, run_dir(spark, "forum_stream_track_changes"), threshold)
+
+
+def forum_stream_slot_views(spark: SparkSession, root: str) -> DataFrame:
+    """Views and observations per five-minute slot, each slot emitted once it is final."""
+    return slot_views(spark, root, run_dir(spark, "forum_stream_slot_views"))

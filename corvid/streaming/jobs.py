@@ -7,6 +7,8 @@ restart resumes after the last committed batch:
 - ``dedup_posts``: each post id emitted once across polls (file sink, exactly once).
 - ``land_comments``: comments of newly fetched post pages, partitioned by poll time
   and keyword key, plus audit rows (two file sinks, exactly once).
+- ``slot_views``: views and observations per five-minute slot, each slot emitted
+  once the watermark has passed it (file sink, append).
 - ``track_changes_stream``: the change-tracking upsert with per-url state kept in
   the state store (``applyInPandasWithState``), updates appended to a file sink.
 """
@@ -112,6 +114,45 @@ def land_comments(
     )
 
 
+SLOT_SCHEMA = T.StructType([
+    T.StructField("slot_start", T.TimestampNTZType()), T.StructField("slot_end", T.TimestampNTZType()),
+    T.StructField("total_views", T.LongType()), T.StructField("observations", T.LongType()),
+])
+
+
+def slot_views(
+    spark: SparkSession, root: str, out: str, width: str = "5 minutes", delay: str = "15 minutes",
+    max_files: int | None = None, folder: str | None = None,
+) -> DataFrame:
+    """Views and valid observations per tumbling slot of the polled listing.
+
+    The watermark (``delay`` behind the latest poll seen) bounds the window state:
+    a slot is emitted once, when no later poll can still fall into it, so the sink
+    only ever appends final rows. Returns the slots emitted so far.
+    """
+    checked = validate_observations(stream_table(spark, root, "forum_observations", max_files, folder))
+    slots = (
+        checked.filter(F.col("reason").isNull())
+        .withColumn("_event", F.col("checked_at").cast("timestamp"))
+        .withWatermark("_event", delay)
+        .groupBy(F.window("_event", width).alias("w"))
+        .agg(F.sum("view").alias("total_views"), F.count(F.lit(1)).alias("observations"))
+        .select(
+            F.col("w.start").cast("timestamp_ntz").alias("slot_start"),
+            F.col("w.end").cast("timestamp_ntz").alias("slot_end"),
+            "total_views", "observations",
+        )
+    )
+    _run(
+        slots.writeStream.format("parquet").option("path", f"{out}/slots")
+        .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+    )
+    try:
+        return spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots")
+    except AnalysisException:
+        return spark.createDataFrame([], SLOT_SCHEMA)
+
+
 UPDATE_SCHEMA = T.StructType([*FOLD_SCHEMA.fields, T.StructField("version", T.LongType())])
 _STORED = [f.name for f in STATE_SCHEMA.fields if f.name != "url"]
 KEPT_SCHEMA = T.StructType(

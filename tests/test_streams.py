@@ -34,3 +34,26 @@ def test_landing_is_idempotent(spark, sf0001, tmp_path):
     audit = spark.read.parquet(f"{out}/audit")
     assert audit.count() == audit.select("checked_at", "keywords_str").distinct().count()
     assert audit.count() == first.select("checked_at", "keyword_key").distinct().count()
+
+
+def test_slot_views_emit_final_slots_once(spark, sf0001, tmp_path):
+    from corvid.operators.quality import validate_observations
+    from corvid.streaming.jobs import slot_views
+
+    obs = read_table(spark, sf0001, "forum_observations")
+    cut = obs.select(F.percentile_approx("checked_at", 0.5)).first()[0]
+    folder = str(tmp_path / "obs")
+    obs.filter(F.col("checked_at") < cut).coalesce(1).write.parquet(folder)
+    out = str(tmp_path / "slots")
+    first = slot_views(spark, sf0001, out, folder=folder).count()
+    obs.filter(~(F.col("checked_at") < cut)).coalesce(1).write.mode("append").parquet(folder)
+    emitted = slot_views(spark, sf0001, out, folder=folder)
+    rows = emitted.collect()
+    assert len(rows) > first > 0
+    assert len({r.slot_start for r in rows}) == len(rows)  # each slot once
+    valid = validate_observations(obs).filter(F.col("reason").isNull())
+    batch = valid.groupBy(F.window("checked_at", "5 minutes").start.alias("s")).agg(
+        F.sum("view").alias("v"), F.count(F.lit(1)).alias("n")
+    )
+    want = {(r.s, r.v, r.n) for r in batch.collect()}
+    assert {(r.slot_start, r.total_views, r.observations) for r in rows} <= want
