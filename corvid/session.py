@@ -35,21 +35,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints, snapshots and side outputs.
 
-    It is also registered as the RDD checkpoint folder so ``DataFrame.checkpoint``
-    writes there. The setting is read from the session and never invented here:
-    on a cluster it must name storage that every executor can reach.
+    It is ``spark.checkpoint.dir`` when the session was started with it (that
+    setting is fixed for the life of the session), registered as the RDD
+    checkpoint folder so ``DataFrame.checkpoint`` writes there; otherwise the
+    folder already set with ``SparkContext.setCheckpointDir``. It is never
+    invented here: on a cluster it must name storage that every executor reaches.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for snapshots and checkpoints"
-        )
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError(
+        "no checkpoint folder: start the session with spark.checkpoint.dir or call "
+        "SparkContext.setCheckpointDir with a shared folder"
+    )
+
+
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
+    """Use the session's checkpoint folder, or ``fallback`` when it has none (local runs)."""
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        spark.sparkContext.setCheckpointDir(fallback)
+        return checkpoint_root(spark)
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
