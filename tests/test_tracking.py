@@ -172,3 +172,38 @@ def test_chunked_fold_of_hot_urls_is_exact(spark, sf0001, hot_rows, chunk_rows):
     plain = track_changes(state, obs, THRESHOLD, hot_rows=10**9)
     chunked = track_changes(state, obs, THRESHOLD, hot_rows=hot_rows, chunk_rows=chunk_rows)
     assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def _random_case(seed: int):
+    """Made-up state and observations for the test: random views, counts, statuses and gaps."""
+    import random
+
+    rnd = random.Random(seed)
+    state = [
+        {"id": 3, "url": "S1", "post_id": "1", "status": "UNCHANGED", "comment_count": 0, "view": 50,
+         "created_at": T0, "checked_at": T0, "keywords": ["k1"]},
+        {"id": 7, "url": "S2", "post_id": "2", "status": "CHANGED", "comment_count": 2, "view": 400,
+         "created_at": T0, "checked_at": T0, "keywords": []},
+    ]
+    obs = []
+    for url in ["S1", "S2", "N1", "N2"]:
+        view = rnd.randint(0, 300)
+        for i in range(60):
+            view = max(0, view + rnd.randint(-40, 90))
+            text = rnd.choice([str(view)] * 4 + [f"{view / 1000:.1f} k", "-"])
+            status = rnd.choices(["CHANGED", "FAILED", "BANNED"], [8, 1, 1])[0]
+            obs.append({
+                "url": url, "post_id": None if rnd.random() < 0.1 else "9", "status": status,
+                "view_text": text, "comment_count": None if rnd.random() < 0.15 else rnd.randint(0, 5),
+                "created_at": None if rnd.random() < 0.1 else T0,
+                "checked_at": T0 + dt.timedelta(minutes=i // rnd.choice([1, 1, 2])),
+                "keyword": rnd.choice(["k1", "k2", "k3", "k4", "", "", None]),
+            })
+    return state, obs
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
+def test_random_sequences_plain_and_chunked(spark, seed):
+    state, obs = _random_case(seed)
+    _compare(spark, state, obs)
+    _compare(spark, state, obs, hot_rows=10, chunk_rows=4)
