@@ -78,3 +78,27 @@ def test_fenced_json(spark):
     fence = "`" * 3
     got = _one(spark, C.parse_fenced_json("v", schema), [f'{fence}json\n{{"a": 1}}\n{fence}', '{"a": 2}', "not json", ""])
     assert [None if r is None else r["a"] for r in got] == [1, 2, None, None]
+
+
+def test_keyword_fanout_matches_python(spark, sf001):
+    from corvid.plans import tracker
+    from corvid.sources.tables import read_table
+
+    want = set()
+    for row in read_table(spark, sf001, "keyword_sets").collect():
+        seen = []
+        for kw in row.keywords or []:
+            if kw is not None and kw not in seen:
+                seen.append(kw)
+        for kw in seen:
+            for page in range(3):
+                url = (f"https://forum.example.net/service/search?q={quote(kw, safe='-_.~')}"
+                       f"&sort=recency&p={page}&boardCd=&isBoard=false")
+                want.add((row.name, kw, page, url))
+    got = {tuple(r) for r in tracker.keyword_fanout(spark, sf001).collect()}
+    assert got == want and len(want) > 0
+
+
+def test_http_date(spark):
+    df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 23, 20),)], "t timestamp_ntz")
+    assert df.select(C.to_http_date("t")).first()[0] == "Tue, 31 Dec 2024 15:23:20 GMT"
