@@ -107,3 +107,26 @@ def test_concat_and_matches(spark):
     df = spark.createDataFrame([("a", "b", "x 1.2.3.4:80 y 5.6.7.8:8080"), ("a", None, "")], "p string, q string, t string")
     got = df.select(concat_strings("p", "q").alias("c"), extract_all_matches("t", r"\d+\.\d+\.\d+\.\d+:\d+").alias("m")).collect()
     assert [(r.c, r.m) for r in got] == [("ab", ["1.2.3.4:80", "5.6.7.8:8080"]), (None, [])]
+
+
+def test_slot_metrics(spark):
+    import datetime as dt
+
+    from corvid.operators.enrich import slot_metrics
+
+    t = dt.datetime(2025, 1, 1, 10, 0)
+    views = spark.createDataFrame(
+        [(t, 5), (t + dt.timedelta(minutes=4, seconds=59), 7), (t + dt.timedelta(minutes=5), 1)],
+        "checked_at timestamp_ntz, view long",
+    )
+    labelled = spark.createDataFrame(
+        [(t + dt.timedelta(minutes=1), "positive"), (t + dt.timedelta(minutes=2), "neutral"),
+         (t + dt.timedelta(minutes=2), None), (t + dt.timedelta(minutes=12), "negative")],
+        "checked_at timestamp_ntz, sentiment string",
+    )
+    got = {tuple(r) for r in slot_metrics(views, labelled).collect()}
+    assert got == {
+        (t, 12, 3, 1, 0, 1),
+        (t + dt.timedelta(minutes=5), 1, 0, 0, 0, 0),
+        (t + dt.timedelta(minutes=10), 0, 1, 0, 1, 0),
+    }
