@@ -13,6 +13,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from corvid.session import checkpoint_root
+
+
+#: Relative rank accuracy of the approximate percentiles that bracket exact ones.
+BRACKET_ACCURACY = 10_000
+
 
 def ordinal_positions(
     df: DataFrame,
@@ -44,6 +50,10 @@ def ordinal_positions(
             F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33),
         )
     )
+    # The bounds of a range sort are sampled anew in each run, so rows and offsets must
+    # come from one and the same run of it.
+    checkpoint_root(spark)
+    ranged = ranged.checkpoint()
     per_task = ranged.groupBy("_pid", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )
@@ -73,36 +83,45 @@ def exact_percentiles(
 ) -> DataFrame:
     """Exact percentiles with linear interpolation (position ``q*(n-1)``) per group.
 
-    NULL values are ignored. Unlike ``percentile``, no group is collected into one
-    aggregation buffer: values are range-sorted and only the rows at the needed
-    positions are picked out. Returns ``group_cols``, ``n`` and one column per quantile.
+    NULL values are ignored. Approximate percentiles just below and above each quantile
+    bracket the wanted positions. One pass counts what lies below each bracket, and only
+    the distinct values inside are sorted, a small share of a large group. Returns
+    ``group_cols``, ``n`` and one column per quantile.
     """
     names = names or [f"q{int(round(q * 100))}" for q in quantiles]
     if not group_cols:
         whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names)
         return whole.drop("_all")
-    vals = df.filter(F.col(value_col).isNotNull())
-    placed, sizes = ordinal_positions(vals, group_cols, [value_col])
-    s = sizes
-    for q, nm in zip(quantiles, names):
-        h = F.lit(q) * (F.col("n") - 1)
-        s = s.withColumn(f"_lo_{nm}", F.floor(h)).withColumn(f"_hi_{nm}", F.ceil(h)).withColumn(
-            f"_fr_{nm}", h - F.floor(h)
-        )
-    wanted = reduce(
-        lambda a, b: a | b,
-        [(F.col("pos") == F.col(f"_lo_{nm}")) | (F.col("pos") == F.col(f"_hi_{nm}")) for nm in names],
+    vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
+    margin = 10 / BRACKET_ACCURACY
+    ends = [max(0.0, q - margin) for q in quantiles] + [min(1.0, q + margin) for q in quantiles]
+    bounds = vals.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", ends, BRACKET_ACCURACY).alias("_b")
     )
-    s_alias = s.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], *[c for c in s.columns if c not in group_cols])
-    cond = reduce(lambda a, b: a & b, [placed[c].eqNullSafe(s_alias[f"_g_{c}"]) for c in group_cols])
-    picked = placed.join(s_alias, cond, "inner").filter(wanted)
+    keyed = bounds.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "n", "_b")
+    same_group = reduce(lambda a, b: a & b, [vals[c].eqNullSafe(keyed[f"_g_{c}"]) for c in group_cols])
+    placed = vals.join(keyed, same_group)
+    k = len(quantiles)
+    below = placed.groupBy(*group_cols).agg(
+        F.first("n").alias("n"), *[F.count_if(F.col("_v") < F.col("_b")[i]).alias(f"_below_{i}") for i in range(k)]
+    )
+    inside = F.array_compact(F.array(*[F.when(F.col("_v").between(F.col("_b")[i], F.col("_b")[i + k]), i) for i in range(k)]))
+    counts = placed.select(*group_cols, "_v", F.explode(inside).alias("_q")).groupBy(*group_cols, "_q", "_v").count()
+    upto = Window.partitionBy(*group_cols, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_end", F.sum("count").over(upto))
+    b = below.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "n", *[f"_below_{i}" for i in range(k)])
+    found = ranked.join(b, reduce(lambda x, y: x & y, [ranked[c].eqNullSafe(b[f"_g_{c}"]) for c in group_cols]))
     aggs = [F.first("n").alias("n")]
-    for nm in names:
-        lo = F.max(F.when(F.col("pos") == F.col(f"_lo_{nm}"), F.col(value_col)))
-        hi = F.max(F.when(F.col("pos") == F.col(f"_hi_{nm}"), F.col(value_col)))
-        fr = F.first(f"_fr_{nm}")
-        aggs.append((lo + fr * (hi - lo)).alias(nm))
-    return picked.groupBy(*group_cols).agg(*aggs)
+    for i, (q, name) in enumerate(zip(quantiles, names)):
+        at = F.lit(q) * (F.col("n") - 1)
+        end = F.col("_end") + F.col(f"_below_{i}")
+
+        def value_at(position: Column) -> Column:
+            return F.max(F.when((F.col("_q") == i) & (end - F.col("count") <= position) & (position < end), F.col("_v")))
+
+        lo, hi = value_at(F.floor(at)), value_at(F.ceil(at))
+        aggs.append((lo + F.first(at - F.floor(at)) * (hi - lo)).alias(name))
+    return found.groupBy(*group_cols).agg(*aggs)
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: Column | int, id_col: str = "id") -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corvid.operators.quality import validate_observations
-from corvid.operators.sequence import assign_ids, ordinal_positions
+from corvid.operators.sequence import assign_ids
 from corvid.session import checkpoint_root, ship_package
 
 BLOCKED = {"FAILED", "BANNED"}
@@ -95,12 +95,11 @@ def _column(pdf: pd.DataFrame, name: str) -> list:
     return col.astype(object).where(col.notna(), None).tolist()
 
 
-def _fold(threshold: int, seeds: dict | None = None):
+def _fold(threshold: int):
     """The fold as a tight loop over plain column lists (no per-row dicts or pandas calls).
 
     It implements exactly the rules of ``apply_observation``; times are compared as
     integer nanoseconds and only the rows that change a state are materialised.
-    ``seeds`` optionally maps a key to the state it starts from (used for chunks).
     """
     names = FOLD_SCHEMA.names
 
@@ -132,9 +131,6 @@ def _fold(threshold: int, seeds: dict | None = None):
                 if urls[i] != url:
                     emit(out)
                     url, st, kwset, before, seen, seen_ts = urls[i], None, set(), None, None, None
-                    if seeds is not None and url in seeds:
-                        st = list(seeds[url])
-                        kwset = set(st[7])
                 if kinds[i] == 0:
                     row = pdf.iloc[i]
                     kw_list = [] if row["keywords"] is None else list(row["keywords"])
@@ -177,240 +173,17 @@ def _fold(threshold: int, seeds: dict | None = None):
     return run
 
 
-CHUNK_SCHEMA = T.StructType([
-    *FOLD_SCHEMA.fields,
-    T.StructField("has_state", T.BooleanType()), T.StructField("accepted", T.BooleanType()),
-    T.StructField("first_view", T.LongType()), T.StructField("first_cc", T.LongType()),
-    T.StructField("first_forced", T.BooleanType()), T.StructField("pre_max_view", T.LongType()),
-    T.StructField("pre_max_cc", T.LongType()), T.StructField("max_view", T.LongType()),
-    T.StructField("max_cc", T.LongType()),
-])
-
-
-def _fold_chunks(threshold: int, seeds: dict):
-    """Fold each chunk from its seed and summarise what a different seed could change.
-
-    Besides the end state, a chunk reports its first accepted observation under the
-    seed (view, count, whether a new keyword forced it), the largest view and count
-    seen before it, and the largest view and count in the whole chunk.
-    """
-    names = CHUNK_SCHEMA.names
-
-    def big(a, b):
-        return b if a is None else (a if b is None else max(a, b))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, st, kwset, acc, first, pre, top = None, None, set(), False, (None, None, None), (None, None), (None, None)
-
-        def emit(out):
-            if key is None:
-                return
-            base = dict.fromkeys(FOLD_SCHEMA.names)
-            base["url"] = key
-            if st is not None:
-                base.update({"id": st[0], "post_id": st[1], "status": st[2], "comment_count": st[3],
-                             "view": st[4], "created_at": _ts(st[5]), "checked_at": _ts(st[6]), "keywords": st[7]})
-            out.append({**base, "has_state": st is not None, "accepted": acc, "first_view": first[0],
-                        "first_cc": first[1], "first_forced": first[2], "pre_max_view": pre[0],
-                        "pre_max_cc": pre[1], "max_view": top[0], "max_cc": top[1]})
-
-        for pdf in batches:
-            out: list = []
-            keys = pdf["url"].tolist()
-            views, ccs = _column(pdf, "view"), _column(pdf, "comment_count")
-            kws, statuses, post_ids = _column(pdf, "keyword"), pdf["status"].tolist(), _column(pdf, "post_id")
-            created, checked = pdf["created_at"].to_numpy(), pdf["checked_at"].to_numpy()
-            for i in range(len(pdf)):
-                if keys[i] != key:
-                    emit(out)
-                    key, acc, first, pre, top = keys[i], False, (None, None, None), (None, None), (None, None)
-                    st = list(seeds[key]) if key in seeds else None
-                    kwset = set(st[7]) if st is not None else set()
-                kw, view, cc, status = kws[i], views[i], ccs[i], statuses[i]
-                if view is not None and cc is not None:
-                    top = (big(top[0], int(view)), big(top[1], int(cc)))
-                if st is None:
-                    if None not in (post_ids[i], view, cc, kw) and not is_missing(created[i]):
-                        st = [None, post_ids[i], status, int(cc), int(view), created[i], checked[i],
-                              [kw] if kw != "" else []]
-                        kwset = set(st[7])
-                elif st[2] in BLOCKED:
-                    if status in BLOCKED:
-                        st[2], st[6] = status, checked[i]
-                elif view is not None and cc is not None:
-                    new_kw = kw is not None and kw != "" and kw not in kwset
-                    if new_kw or (st[4] is not None and view - st[4] > threshold) or (
-                        st[3] is not None and cc > st[3]
-                    ):
-                        if not acc:
-                            acc, first = True, (int(view), int(cc), new_kw)
-                        st[2], st[3], st[4], st[5], st[6] = status, int(cc), int(view), created[i], checked[i]
-                        if new_kw:
-                            st[7] = [*st[7], kw]
-                            kwset.add(kw)
-                    elif not acc:
-                        pre = (big(pre[0], int(view)), big(pre[1], int(cc)))
-            yield pd.DataFrame(out, columns=names)
-        out = []
-        emit(out)
-        if out:
-            yield pd.DataFrame(out, columns=names)
-
-    return run
-
-
-def _set_seed(seeds: dict, key: str, state) -> None:
-    if state is None:
-        seeds.pop(key, None)
-    else:
-        seeds[key] = state
-
-
-def _chunk_key(url: str, chunk: int) -> str:
-    return f"{url}\t{chunk:012d}"
-
-
-def _fold_hot(spark, hot_obs: DataFrame, stored: dict, threshold: int, chunk_rows: int, n: int) -> DataFrame:
-    """Fold urls with very many observations in chunks of ``chunk_rows``, in parallel.
-
-    Exactness: a chunk's result is used only when its starting state is known to
-    be right, or provably leads to the same result. Starting states are seeded with
-    the exact keyword list (a keyword is appended exactly at its first complete
-    observation after insertion, which an aggregate finds) and a guess of the view
-    and count (the previous chunk's last observation). After every parallel round
-    a sweep over the small per-chunk summaries walks each url's chunks in order:
-    a guessed chunk is accepted when its first accepted observation would also be
-    the first one under the true state (checked with the prefix maxima), or when no
-    observation is accepted under either; chunks after a FAILED/BANNED status are
-    resolved from their last FAILED/BANNED observation. The first chunk that fails
-    the check is folded again next round from its now exact state, and the chunks
-    after it from this round's result of their predecessor, so the number of rounds
-    is bounded by the number of chunks and is usually two to four.
-    Only per-chunk summaries (bounded by the number of chunks) reach the driver.
-    """
-    placed, _ = ordinal_positions(hot_obs, ["url"], ORDER, n)
-    placed = placed.withColumn("_chunk", F.floor(F.col("pos") / chunk_rows).cast("long")).checkpoint()
-    complete = (
-        F.col("post_id").isNotNull() & F.col("view").isNotNull() & F.col("comment_count").isNotNull()
-        & F.col("created_at").isNotNull() & F.col("keyword").isNotNull()
-    )
-    has_counts = F.col("view").isNotNull() & F.col("comment_count").isNotNull()
-    insert_at = {r["url"]: r["p"] for r in placed.filter(complete).groupBy("url").agg(F.min("pos").alias("p")).collect()}
-    firsts = placed.filter(has_counts & (F.col("keyword") != "")).groupBy("url", "keyword").agg(
-        F.min_by("pos", "pos").alias("p")
-    )
-    firsts = [(r["url"], r["keyword"], r["p"]) for r in firsts.collect()]
-    per_chunk = placed.groupBy("url", "_chunk").agg(
-        F.max_by(F.struct("view", "comment_count", "post_id", "created_at", "checked_at"),
-                 F.when(has_counts, F.col("pos"))).alias("last"),
-        F.max_by(F.struct("status", "checked_at"), F.when(F.col("status").isin(*BLOCKED), F.col("pos"))).alias("fb"),
-    ).collect()
-    chunks: dict[str, dict[int, object]] = {}
-    for r in per_chunk:
-        chunks.setdefault(r["url"], {})[r["_chunk"]] = r
-
-    def keywords_before(url: str, start: int) -> list:
-        base = list(stored[url][7]) if url in stored else []
-        origin = -1 if url in stored else insert_at.get(url, 10**18)
-        later = sorted((p, kw) for u, kw, p in firsts if u == url and origin <= p < start and kw not in base)
-        return base + [kw for _p, kw in later]
-
-    def guess(url: str, c: int):
-        if c == 0 or (url not in stored and insert_at.get(url, 10**18) >= c * chunk_rows):
-            return stored.get(url)  # exact: the stored state, or no state before insertion
-        prev = chunks[url].get(c - 1)
-        last = prev["last"] if prev is not None else None
-        if last is None or last["view"] is None:
-            return None
-        ident = stored[url][0] if url in stored else None
-        post = stored[url][1] if url in stored else last["post_id"]
-        return (ident, post, "CHANGED", last["comment_count"], last["view"], last["created_at"],
-                last["checked_at"], keywords_before(url, c * chunk_rows))
-
-    prepared = placed.drop("pos").withColumn(
-        "url", F.concat_ws("\t", F.col("url"), F.lpad(F.col("_chunk").cast("string"), 12, "0"))
-    ).drop("_chunk").repartition(n, "url").sortWithinPartitions("url", *ORDER).checkpoint()
-    seeds = {_chunk_key(u, c): g for u, cs in chunks.items() for c in cs if (g := guess(u, c)) is not None}
-    final: dict[str, object] = {}
-    pending = set(chunks)
-    for _round in range(max((len(cs) for cs in chunks.values()), default=0) + 1):
-        if not pending:
-            break
-        summaries = {r["url"]: r for r in prepared.mapInPandas(_fold_chunks(threshold, seeds), CHUNK_SCHEMA).collect()}
-        for url in list(pending):
-            exact = stored.get(url)
-            for c in sorted(chunks[url]):
-                key = _chunk_key(url, c)
-                used, r = seeds.get(key), summaries.get(key)
-                if used == exact:
-                    out = _state_tuple(r) if r is not None and r["has_state"] else None
-                elif exact is None:
-                    break
-                elif exact[2] in BLOCKED:
-                    fb = chunks[url][c]["fb"]
-                    out = exact if fb is None else (*exact[:2], fb["status"], *exact[3:6], fb["checked_at"], exact[7])
-                elif (
-                    used is None or r is None or list(used[7]) != list(exact[7]) or used[2] in BLOCKED
-                    or exact[3] is None or exact[4] is None
-                ):
-                    break
-                elif r["accepted"]:
-                    quiet = (r["pre_max_view"] is None or r["pre_max_view"] - exact[4] <= threshold) and (
-                        r["pre_max_cc"] is None or r["pre_max_cc"] <= exact[3]
-                    )
-                    fires = r["first_forced"] or r["first_view"] - exact[4] > threshold or r["first_cc"] > exact[3]
-                    if not (quiet and fires):
-                        break
-                    out = _state_tuple(r)
-                else:
-                    if (r["max_view"] is not None and r["max_view"] - exact[4] > threshold) or (
-                        r["max_cc"] is not None and r["max_cc"] > exact[3]
-                    ):
-                        break
-                    out = exact
-                _set_seed(seeds, key, exact)
-                exact = out
-            else:
-                final[url] = exact
-                pending.discard(url)
-                continue
-            _set_seed(seeds, key, exact)
-            # Later chunks start next round from this round's result of the chunk
-            # before them (exact once that chunk accepted an observation), unless
-            # that result is blocked: a wrong block would only travel further.
-            for later in [k for k in sorted(chunks[url]) if k > c]:
-                prev = summaries.get(_chunk_key(url, later - 1))
-                if prev is not None and prev["has_state"] and prev["status"] not in BLOCKED:
-                    seeds[_chunk_key(url, later)] = _state_tuple(prev)
-                elif (g := guess(url, later)) is not None:
-                    seeds[_chunk_key(url, later)] = g
-    rows = [
-        dict(zip(["id", "post_id", "status", "comment_count", "view", "created_at", "checked_at", "keywords"], st),
-             url=url, last_seen=None)
-        for url, st in final.items() if st is not None
-    ]
-    return spark.createDataFrame(pd.DataFrame(rows, columns=FOLD_SCHEMA.names), FOLD_SCHEMA)
-
-
-def _state_tuple(r) -> tuple:
-    return (r["id"], r["post_id"], r["status"], r["comment_count"], r["view"], r["created_at"],
-            r["checked_at"], list(r["keywords"] or []))
-
-
 def track_changes(
     state: DataFrame,
     observations: DataFrame,
     threshold: int,
     num_partitions: int | None = None,
-    hot_rows: int = 1_000_000,
-    chunk_rows: int = 250_000,
 ) -> DataFrame:
     """The next state snapshot: one row per url, existing ids kept, new ids above the maximum.
 
     ``observations`` are raw rows: they are validated here and only rows without
-    a reason are applied. Urls with more than ``hot_rows`` valid observations are
-    folded in parallel chunks (``_fold_hot``); all others stream through one
-    ``mapInPandas`` pass per task.
+    a reason are applied. The sorted rows of a url stream through its task in constant
+    memory, however many there are.
     """
     spark = state.sparkSession
     ship_package(spark)
@@ -426,22 +199,10 @@ def track_changes(
         "checked_at", F.lit(None).cast("string").alias("keyword"), "id", "keywords",
         F.lit(None).cast("timestamp_ntz").alias("last_seen"),
     )
-    # At most (observations / hot_rows) urls, so the list is small by construction.
-    hot = [r["url"] for r in obs.groupBy("url").count().filter(F.col("count") > hot_rows).select("url").collect()]
-    if hot:
-        hot_df = F.broadcast(spark.createDataFrame([(u,) for u in hot], "url string"))
-        cold_obs, cold_st = obs.join(hot_df, "url", "left_anti"), st.join(hot_df, "url", "left_anti")
-    else:
-        cold_obs, cold_st = obs, st
-    both = cold_st.unionByName(cold_obs, allowMissingColumns=True)
+    both = st.unionByName(obs, allowMissingColumns=True)
     ordered = both.repartition(n, "url").sortWithinPartitions("url", "_kind", *ORDER)
     # The fold feeds two branches (kept ids, new ids); checkpointing runs it once.
     folded = ordered.mapInPandas(_fold(threshold), FOLD_SCHEMA).checkpoint()
-    if hot:
-        stored = st.join(hot_df, "url", "left_semi").collect()
-        stored_states = {r["url"]: _state_tuple(r) for r in stored}
-        hot_obs = obs.join(hot_df, "url", "left_semi")
-        folded = folded.unionByName(_fold_hot(spark, hot_obs, stored_states, threshold, chunk_rows, n))
     max_id = state.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
     kept = folded.filter(F.col("id").isNotNull())
     new = assign_ids(folded.filter(F.col("id").isNull()).drop("id"), ["url"], max_id + 1)

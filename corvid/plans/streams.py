@@ -25,5 +25,5 @@ def forum_stream_track_changes(spark: SparkSession, root: str, threshold: int =
 
 
 def forum_stream_slot_views(spark: SparkSession, root: str) -> DataFrame:
-    """Views and observations per five-minute slot, each slot emitted once it is final."""
+    """Views and observations per five-minute slot, late polls included."""
     return slot_views(spark, root, run_dir(spark, "forum_stream_slot_views"))

@@ -26,7 +26,7 @@ from corvid.functions.columns import keyword_partition_key
 from corvid.operators.html import extract_posts
 from corvid.operators.quality import validate_observations
 from corvid.operators.sequence import assign_ids
-from corvid.operators.tracking import FOLD_SCHEMA, ORDER, STATE_SCHEMA, apply_observation, is_missing
+from corvid.operators.tracking import FOLD_SCHEMA, ORDER, STATE_SCHEMA, apply_observation
 from corvid.operators.windows import latest_per_key
 from corvid.plans.forum import time_partitions
 from corvid.plans.pages import post_comments, post_pages
@@ -72,6 +72,15 @@ def comment_rows(pages: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
+def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What the micro-batches of a stream have written so far, with the number of each as ``batch``."""
+    schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def land_comments(
     spark: SparkSession, root: str, out: str, max_files: int | None = None, folder: str | None = None,
 ) -> DataFrame:
@@ -81,8 +90,8 @@ def land_comments(
     Two chained streams: the first parses pages and lands comments (file sink,
     exactly once, hash-partitioned on the partition columns so every task writes
     its own folders); the second reads the landed folder, whose sink log lists only
-    committed files, and appends the audit rows, so an audit row never describes
-    data that failed to land and pages are parsed once.
+    committed files, and appends the audit rows of keys without one, so an audit row
+    never describes data that failed to land and pages that arrive late get theirs too.
     """
     ship_package(spark)
     state = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
@@ -95,19 +104,17 @@ def land_comments(
     )
     _run(comments)
     landed_stream = spark.readStream.schema(spark.read.parquet(f"{out}/comments").schema).parquet(f"{out}/comments")
-    audit_rows = (
-        landed_stream.select("checked_at", "keyword_key")
-        .withColumn("_event", F.col("checked_at").cast("timestamp"))
-        .withWatermark("_event", "1 day")
-        .dropDuplicates(["checked_at", "keyword_key", "_event"])
-        .select("checked_at", F.col("keyword_key").alias("keywords_str"), F.lit("forum").alias("platform"),
-                F.lit(f"{out}/comments").alias("location"))
-    )
-    audit = (
-        audit_rows.writeStream.format("parquet").option("path", f"{out}/audit")
-        .option("checkpointLocation", f"{out}/checkpoint_audit").outputMode("append")
-    )
-    _run(audit)
+    def append_audit(batch: DataFrame, batch_id: int) -> None:
+        """Write the keys that no earlier batch has, under the batch's own folder, so that a retry replaces them."""
+        rows = batch.select(
+            "checked_at", F.col("keyword_key").alias("keywords_str"), F.lit("forum").alias("platform"),
+            F.lit(f"{out}/comments").alias("location"),
+        ).distinct()
+        earlier = _batches(batch.sparkSession, f"{out}/audit", rows.schema).filter(F.col("batch") < batch_id)
+        new = rows.join(earlier, ["checked_at", "keywords_str"], "left_anti")
+        new.write.mode("overwrite").parquet(f"{out}/audit/batch={batch_id}")
+
+    _run(landed_stream.writeStream.option("checkpointLocation", f"{out}/checkpoint_audit").foreachBatch(append_audit))
     landed = spark.read.parquet(f"{out}/comments")
     return landed.select(
         "page_id", "post_id", "comment_no", "content", "created_at", "like", "checked_at", "keyword_key"
@@ -121,36 +128,32 @@ SLOT_SCHEMA = T.StructType([
 
 
 def slot_views(
-    spark: SparkSession, root: str, out: str, width: str = "5 minutes", delay: str = "15 minutes",
+    spark: SparkSession, root: str, out: str, width: str = "5 minutes",
     max_files: int | None = None, folder: str | None = None,
 ) -> DataFrame:
     """Views and valid observations per tumbling slot of the polled listing.
 
-    The watermark (``delay`` behind the latest poll seen) bounds the window state:
-    a slot is emitted once, when no later poll can still fall into it, so the sink
-    only ever appends final rows. Returns the slots emitted so far.
+    Each micro-batch writes partial sums under its own number, so a retry replaces them,
+    and reading adds them up: a poll counts however late it comes, and no state is kept.
     """
     checked = validate_observations(stream_table(spark, root, "forum_observations", max_files, folder))
-    slots = (
-        checked.filter(F.col("reason").isNull())
-        .withColumn("_event", F.col("checked_at").cast("timestamp"))
-        .withWatermark("_event", delay)
-        .groupBy(F.window("_event", width).alias("w"))
-        .agg(F.sum("view").alias("total_views"), F.count(F.lit(1)).alias("observations"))
-        .select(
-            F.col("w.start").cast("timestamp_ntz").alias("slot_start"),
-            F.col("w.end").cast("timestamp_ntz").alias("slot_end"),
-            "total_views", "observations",
+
+    def write_sums(batch: DataFrame, batch_id: int) -> None:
+        slots = batch.groupBy(F.window("checked_at", width).alias("w")).agg(
+            F.sum("view").alias("total_views"), F.count(F.lit(1)).alias("observations")
         )
-    )
+        slots.select(
+            F.col("w.start").cast("timestamp_ntz").alias("slot_start"), F.col("w.end").cast("timestamp_ntz").alias("slot_end"),
+            "total_views", "observations",
+        ).write.mode("overwrite").parquet(f"{out}/slots/batch={batch_id}")
+
     _run(
-        slots.writeStream.format("parquet").option("path", f"{out}/slots")
-        .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
+        checked.filter(F.col("reason").isNull()).writeStream
+        .option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write_sums)
+    )
+    return _batches(spark, f"{out}/slots", SLOT_SCHEMA).groupBy("slot_start", "slot_end").agg(
+        F.sum("total_views").alias("total_views"), F.sum("observations").alias("observations")
     )
-    try:
-        return spark.read.schema(SLOT_SCHEMA).parquet(f"{out}/slots")
-    except AnalysisException:
-        return spark.createDataFrame([], SLOT_SCHEMA)
 
 
 UPDATE_SCHEMA = T.StructType([*FOLD_SCHEMA.fields, T.StructField("version", T.LongType())])
@@ -165,44 +168,63 @@ def _url_updates(threshold: int):
     """State function: apply one micro-batch of a url's observations to its stored state."""
     names = UPDATE_SCHEMA.names
 
+    def rank(row: dict) -> tuple:
+        return tuple((row[k] is not None, row[k]) for k in ORDER)
+
     def update(key, batches, state):
-        rows = pd.concat(list(batches), ignore_index=True)
+        rows = []
+        for batch in batches:
+            plain = {c: batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in batch.columns}
+            rows += [dict(zip(plain, values)) for values in zip(*plain.values())]
         if state.exists:
             st = dict(zip(KEPT_SCHEMA.names, state.get))
-            before, version = st.pop("last_seen"), st.pop("version")
+            applied, version = st.pop("last_seen"), st.pop("version")
             st["url"] = key[0]
             st["keywords"] = list(st["keywords"] or [])
         else:
-            first = rows.iloc[0]
-            before, version, st = None, 0, None
-            if not is_missing(first["_t_id"]):
+            first = rows[0]
+            applied, version, st = None, 0, None
+            if first["_t_id"] is not None:
                 st = {"url": key[0], **{k: first[f"_t_{k}"] for k in _STORED}}
                 st["id"] = int(st["id"])
                 st["keywords"] = list(st["keywords"]) if st["keywords"] is not None else []
-        seen = before
-        for rec in rows.sort_values(ORDER, na_position="first", kind="mergesort").to_dict("records"):
-            if before is not None and rec["checked_at"] <= before:
+        before = applied
+        for row in sorted(rows, key=rank):
+            if before is not None and row["checked_at"] <= before:
                 continue  # not later than the last observation applied in an earlier batch
-            st = apply_observation(st, rec, threshold)
-            seen = rec["checked_at"] if seen is None else max(seen, rec["checked_at"])
+            st = apply_observation(st, row, threshold)
+            if st is not None and st["checked_at"] is row["checked_at"]:  # skipped observations leave the mark
+                applied = row["checked_at"]
         if st is None:
             return
         version += 1
-        state.update(tuple([*(st[k] for k in _STORED), seen, version]))
-        yield pd.DataFrame([{**st, "last_seen": seen, "version": version}], columns=names)
+        state.update(tuple([*(st[k] for k in _STORED), applied, version]))
+        yield pd.DataFrame([{**st, "last_seen": applied, "version": version}], columns=names)
 
     return update
 
 
-def merge_updates(initial: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(initial: DataFrame, updates: DataFrame, ids_path: str) -> DataFrame:
     """The current state: each url's latest update, tracked urls without updates as
-    they were, and ids for new urls after the prior maximum (in url order)."""
+    they were, and ids for new urls above all given before (in url order).
+
+    Ids are kept under ``ids_path``, so a url has the same one in every later call.
+    """
+    spark = initial.sparkSession
     latest = latest_per_key(updates, ["url"], ["version"], [c for c in STATE_SCHEMA.names if c != "url"])
     untouched = initial.join(latest.select("url"), "url", "left_anti").select(*STATE_SCHEMA.names)
     known = latest.filter(F.col("id").isNotNull()).select(*STATE_SCHEMA.names)
-    max_id = initial.select(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    new = assign_ids(latest.filter(F.col("id").isNull()).drop("id"), ["url"], max_id + 1)
-    return untouched.unionByName(known).unionByName(new.select(*STATE_SCHEMA.names))
+    new = latest.filter(F.col("id").isNull()).drop("id")
+
+    def given() -> DataFrame:
+        try:
+            return spark.read.schema("url string, id long").parquet(ids_path)
+        except AnalysisException:
+            return spark.createDataFrame([], "url string, id long")
+
+    highest = initial.select("id").union(given().select("id")).agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
+    assign_ids(new.select("url").join(given(), "url", "left_anti"), ["url"], highest + 1).write.mode("append").parquet(ids_path)
+    return untouched.unionByName(known).unionByName(new.join(given(), "url").select(*STATE_SCHEMA.names))
 
 
 def track_changes_stream(
@@ -245,4 +267,4 @@ def track_changes_stream(
         landed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates")
     except AnalysisException:
         landed = spark.createDataFrame([], UPDATE_SCHEMA)
-    return merge_updates(initial, landed)
+    return merge_updates(initial, landed, f"{out}/ids")

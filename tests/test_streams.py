@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from corvid.operators.quality import validate_observations
 from corvid.sources.tables import read_table
-from corvid.streaming.jobs import dedup_posts, land_comments
+from corvid.streaming.jobs import dedup_posts, land_comments, slot_views, track_changes_stream
 
 
 def test_dedup_across_restarts(spark, sf0001, tmp_path):
@@ -36,24 +37,40 @@ def test_landing_is_idempotent(spark, sf0001, tmp_path):
     assert audit.count() == first.select("checked_at", "keyword_key").distinct().count()
 
 
-def test_slot_views_emit_final_slots_once(spark, sf0001, tmp_path):
-    from corvid.operators.quality import validate_observations
-    from corvid.streaming.jobs import slot_views
-
+def test_late_polls_count_in_their_slots(spark, sf0001, tmp_path):
+    """The newer half comes first; slots and a restart give the sums of a batch run."""
     obs = read_table(spark, sf0001, "forum_observations")
     cut = obs.select(F.percentile_approx("checked_at", 0.5)).first()[0]
-    folder = str(tmp_path / "obs")
-    obs.filter(F.col("checked_at") < cut).coalesce(1).write.parquet(folder)
-    out = str(tmp_path / "slots")
-    first = slot_views(spark, sf0001, out, folder=folder).count()
-    obs.filter(~(F.col("checked_at") < cut)).coalesce(1).write.mode("append").parquet(folder)
-    emitted = slot_views(spark, sf0001, out, folder=folder)
-    rows = emitted.collect()
-    assert len(rows) > first > 0
-    assert len({r.slot_start for r in rows}) == len(rows)  # each slot once
+    folder, out = str(tmp_path / "obs"), str(tmp_path / "slots")
+    obs.filter(~(F.col("checked_at") < cut)).coalesce(1).write.parquet(folder)
+    slot_views(spark, sf0001, out, folder=folder)
+    obs.filter(F.col("checked_at") < cut).coalesce(1).write.mode("append").parquet(folder)
     valid = validate_observations(obs).filter(F.col("reason").isNull())
-    batch = valid.groupBy(F.window("checked_at", "5 minutes").start.alias("s")).agg(
-        F.sum("view").alias("v"), F.count(F.lit(1)).alias("n")
-    )
-    want = {(r.s, r.v, r.n) for r in batch.collect()}
-    assert {(r.slot_start, r.total_views, r.observations) for r in rows} <= want
+    want = valid.groupBy(F.window("checked_at", "5 minutes").start.alias("s")).agg(F.sum("view"), F.count(F.lit(1)))
+    for _ in range(2):
+        got = slot_views(spark, sf0001, out, folder=folder).select("slot_start", "total_views", "observations")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_late_pages_get_audit_rows(spark, sf0001, tmp_path):
+    pages = read_table(spark, sf0001, "fetched_pages")
+    cut = pages.select(F.percentile_approx("fetched_at", 0.5)).first()[0]
+    folder, out = str(tmp_path / "pages"), str(tmp_path / "land")
+    for half in (~(F.col("fetched_at") < cut), F.col("fetched_at") < cut):
+        pages.filter(half).coalesce(1).write.mode("append").parquet(folder)
+        landed = land_comments(spark, sf0001, out, folder=folder)
+    audit = spark.read.parquet(f"{out}/audit")
+    keys = landed.select("checked_at", "keyword_key").distinct()
+    assert audit.count() == keys.count() == audit.join(keys.withColumnRenamed("keyword_key", "keywords_str"), ["checked_at", "keywords_str"]).count()
+
+
+def test_skipped_observation_does_not_move_the_mark(spark, sf0001, tmp_path):
+    # Made-up observations of one new url: applied, then skipped but later, then due between the two.
+    row = "'https://n/1' url, '1' post_id, 'CHANGED' status, '{}' view_text, {}L comment_count, timestamp_ntz'2025-01-01' created_at, timestamp_ntz'2025-01-02 00:{}:00' checked_at, 'k' keyword"
+    folder, out = str(tmp_path / "obs"), str(tmp_path / "track")
+    ids = []
+    for view, count, minute in ((10, 1, "10"), (11, 1, "30"), (12, 5, "20")):
+        spark.range(1).selectExpr(*[c.strip() for c in row.format(view, count, minute).split(", ")]).write.mode("append").parquet(folder)
+        new = track_changes_stream(spark, sf0001, out, 100, folder=folder).filter("url = 'https://n/1'").first()
+        ids.append(new.id)
+    assert (new.comment_count, new.view) == (5, 12) and len(set(ids)) == 1

@@ -7,7 +7,7 @@ import datetime as dt
 import pandas as pd
 import pytest
 
-from corvid.operators.tracking import track_changes
+from corvid.operators.tracking import STATE_SCHEMA, track_changes
 from corvid.sources.tables import SCHEMAS, read_table
 
 T0 = dt.datetime(2025, 1, 1)
@@ -75,10 +75,10 @@ def model(state_rows: list[dict], obs_rows: list[dict], threshold: int) -> dict:
     return state
 
 
-def _compare(spark, state_rows, obs_rows, **fold_options):
+def _compare(spark, state_rows, obs_rows):
     state = spark.createDataFrame(pd.DataFrame(state_rows, columns=SCHEMAS["tracker_state"].names), SCHEMAS["tracker_state"])
     obs = spark.createDataFrame(pd.DataFrame(obs_rows, columns=SCHEMAS["forum_observations"].names), SCHEMAS["forum_observations"])
-    got = {r["url"]: r.asDict() for r in track_changes(state, obs, THRESHOLD, **fold_options).collect()}
+    got = {r["url"]: r.asDict() for r in track_changes(state, obs, THRESHOLD).collect()}
     want = model(state_rows, obs_rows, THRESHOLD)
     assert set(got) == set(want)
     for url, w in want.items():
@@ -94,8 +94,7 @@ def _obs(url, minute, view_text, cc, kw, status="CHANGED", post_id="1"):
     }
 
 
-@pytest.mark.parametrize("fold_options", [{}, {"hot_rows": 2, "chunk_rows": 2}, {"hot_rows": 1, "chunk_rows": 1}])
-def test_edge_cases(spark, fold_options):
+def test_edge_cases(spark):
     # Made-up state and observations covering each rule.
     state = [
         {"id": 5, "url": "A", "post_id": "1", "status": "UNCHANGED", "comment_count": 1, "view": 100,
@@ -124,7 +123,7 @@ def test_edge_cases(spark, fold_options):
         _obs("A", 11, "5000", 9, "k5"),            # blocked: a CHANGED row does not apply
         _obs("A", 12, None, None, None, "BANNED"),  # blocked: BANNED applies (status and time)
     ]
-    _compare(spark, state, obs, **fold_options)
+    _compare(spark, state, obs)
 
 
 def test_matches_model_on_tables(spark, sf0001):
@@ -159,21 +158,14 @@ def test_streamed_batches_equal_one_batch(spark, sf0001, tmp_path):
     obs.filter(~(F.col("checked_at") < cut)).coalesce(1).write.mode("append").parquet(folder)
     final = track_changes_stream(spark, sf0001, out, THRESHOLD, folder=folder)
     whole = track_changes(read_table(spark, sf0001, "tracker_state"), obs, THRESHOLD)
-    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, whole.select(*final.columns).collect()))
+    # New urls keep the id of the call that first saw them, so only the other columns agree.
+    others = [c for c in final.columns if c != "id"]
+    assert sorted(map(tuple, final.select(*others).collect())) == sorted(map(tuple, whole.select(*others).collect()))
+    assert final.select("id").distinct().count() == final.count()
     again = track_changes_stream(spark, sf0001, out, THRESHOLD, folder=folder)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, final.collect()))
 
 
-@pytest.mark.parametrize("hot_rows,chunk_rows", [(20, 7), (5, 3), (100, 40)])
-def test_chunked_fold_of_hot_urls_is_exact(spark, sf0001, hot_rows, chunk_rows):
-    """Urls above ``hot_rows`` observations are folded in parallel chunks; same result."""
-    state = read_table(spark, sf0001, "tracker_state")
-    obs = read_table(spark, sf0001, "forum_observations")
-    plain = track_changes(state, obs, THRESHOLD, hot_rows=10**9)
-    chunked = track_changes(state, obs, THRESHOLD, hot_rows=hot_rows, chunk_rows=chunk_rows)
-    assert sorted(map(tuple, chunked.collect())) == sorted(map(tuple, plain.collect()))
-
-
 def _random_case(seed: int):
     """Made-up state and observations for the test: random views, counts, statuses and gaps."""
     import random
@@ -203,7 +195,22 @@ def _random_case(seed: int):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3, 4, 5])
-def test_random_sequences_plain_and_chunked(spark, seed):
+def test_random_sequences(spark, seed):
     state, obs = _random_case(seed)
     _compare(spark, state, obs)
-    _compare(spark, state, obs, hot_rows=10, chunk_rows=4)
+
+
+def test_many_new_urls_get_distinct_ids(spark):
+    # Made-up observations: one for each new url, with an extra column; one url ends in a failure without a post id.
+    obs = spark.range(50_000).selectExpr(
+        "concat('https://n/', id) url", "string(id) post_id", "'CHANGED' status", "'5' view_text", "1L comment_count",
+        "timestamp_ntz'2025-01-01' created_at", "timestamp_ntz'2025-01-02' checked_at", "'k' keyword", "id extra",
+    )
+    failed = obs.limit(1).selectExpr(
+        "url", "string(null) post_id", "'FAILED' status", "'7' view_text", "2L comment_count", "created_at",
+        "timestamp_ntz'2025-01-03' checked_at", "keyword", "extra",
+    )
+    state = spark.createDataFrame([], STATE_SCHEMA)
+    got = track_changes(state, obs.unionByName(failed), THRESHOLD)
+    assert got.count() == got.select("id").distinct().count() == 50_000
+    assert got.filter("post_id is null").count() == 0
