@@ -18,8 +18,6 @@ MONTHS_LONG = [
 ]
 MONTHS_SHORT = [m[:3] for m in MONTHS_LONG]
 
-# Multipliers of the count suffixes shown on listing pages: thousand, million, billion.
-SI_SUFFIXES = {"k": 1_000, "M": 1_000_000, "G": 1_000_000_000}
 
 
 def _c(c: ColumnOrName) -> Column:
@@ -80,21 +78,16 @@ def parse_si_count(col: ColumnOrName) -> Column:
     """Shown counts such as ``987``, ``1.2 k`` or ``3.4 M`` to a whole number.
 
     The trimmed text must be digits with optional ``.digits``, then optional spaces
-    and one suffix ``k``, ``M`` or ``G`` (case-sensitive). The product is computed
-    in decimal and truncated, so ``4.1 M`` is 4,100,000 exactly.
+    and one suffix ``k``, ``M`` or ``G`` (case-sensitive). The suffix moves the point
+    to the right and what is left behind it is cut off, all on the digits as text, so
+    ``4.1 M`` is 4,100,000 and ``1.9999999`` is 1 exactly.
     """
     t = F.trim(_c(col))
-    pattern = r"^([0-9]+(\.[0-9]+)?) *([kMG]?)$"
-    number = try_cast(F.regexp_extract(t, pattern, 1), "decimal(38,9)")
+    pattern = r"^([0-9]+)(?:\.([0-9]+))? *([kMG]?)$"
     suffix = F.regexp_extract(t, pattern, 3)
-    mult = (
-        F.when(suffix == "k", F.lit(SI_SUFFIXES["k"]))
-        .when(suffix == "M", F.lit(SI_SUFFIXES["M"]))
-        .when(suffix == "G", F.lit(SI_SUFFIXES["G"]))
-        .otherwise(F.lit(1))
-        .cast("decimal(10,0)")
-    )
-    return F.when(t.rlike(pattern), F.floor(number * mult).cast("bigint"))
+    places = F.when(suffix == "k", 3).when(suffix == "M", 6).when(suffix == "G", 9).otherwise(0)
+    moved = F.substring(F.rpad(F.regexp_extract(t, pattern, 2), 9, "0"), F.lit(1), places)
+    return F.when(t.rlike(pattern), try_cast(F.concat(F.regexp_extract(t, pattern, 1), moved), "bigint"))
 
 
 def extract_timestamp(col: ColumnOrName) -> Column:

@@ -115,7 +115,12 @@ class _TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data):
-        self.stack[-1].children.append(data)
+        # The parser hands over one text in pieces around a bare "<" or "&".
+        children = self.stack[-1].children
+        if children and isinstance(children[-1], str):
+            children[-1] += data
+        else:
+            children.append(data)
 
 
 def parse_html(html: str) -> Element:
@@ -231,9 +236,15 @@ def review_fields(doc: Element) -> dict:
 
 
 def listing_fields(doc: Element) -> list[dict]:
-    """Search-listing items: post id, link, shown time, shown views and comment count text."""
+    """Search-listing items: post id, link, shown time, shown views and comment count text.
+
+    Pinned notices aren't posts. A page past the last result has no active page number;
+    what it still shows is left out.
+    """
     out = []
-    for item in doc.find_all("div", "list_item"):
+    if not any(a.matches("a", "active") for a in doc.find_all("a", "board-nav-page")):
+        return out
+    for item in doc.find_all("div", "jirum"):
         a = item.find("a", "subject_fixed")
         out.append({
             "post_id": item.attrs.get("data-board-sn"),

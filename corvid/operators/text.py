@@ -123,13 +123,13 @@ def normalize_tokens(
     """Tokens in order: tokenise, length >= 3, lower-case, lemmatise, stem, drop stop words,
     drop tokens containing an apostrophe or a full stop.
 
-    Tokens are word runs, punctuation runs and apostrophe contractions (``n't``,
-    ``'s``). ``lemmas`` is an optional ``(word, lemma)`` table; the stemmer runs once
+    Tokens are word runs, punctuation runs and contractions, which are split off:
+    ``sister's`` gives ``sister`` and ``'s``, ``didn't`` gives ``did`` and ``n't``. ``lemmas`` is an optional ``(word, lemma)`` table; the stemmer runs once
     per distinct lemma and is joined back, so Python work grows with the vocabulary.
     Returns ``keep`` columns plus ``position`` (0-based within the text) and ``token``.
     """
     ship_package(df.sparkSession)
-    pattern = r"[\p{L}\p{N}_]+(?:'[\p{L}]+)?|'[\p{L}]+|[^\p{L}\p{N}_\s]+"
+    pattern = r"[nN]'[tT](?!\p{L})|[\p{L}\p{N}_]+(?=[nN]'[tT](?!\p{L}))|[\p{L}\p{N}_]+|'\p{L}+|[^\p{L}\p{N}_\s]+"
     toks = df.select(*keep, F.posexplode(regex_tokens(text, pattern)).alias("position", "raw"))
     toks = toks.filter(F.length("raw") >= 3).withColumn("word", F.lower("raw"))
     if lemmas is not None:

@@ -102,3 +102,8 @@ def test_keyword_fanout_matches_python(spark, sf001):
 def test_http_date(spark):
     df = spark.createDataFrame([(dt.datetime(2025, 1, 1, 0, 23, 20),)], "t timestamp_ntz")
     assert df.select(C.to_http_date("t")).first()[0] == "Tue, 31 Dec 2024 15:23:20 GMT"
+
+
+def test_shown_counts_are_cut_off_not_rounded(spark):
+    got = _one(spark, C.parse_si_count("v"), ["1.9999999", "0.9999999999", "1.9999 k", "2.0000001 M"])
+    assert got == [1, 0, 1999, 2000000]

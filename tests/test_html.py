@@ -58,12 +58,18 @@ def test_review_fields_drop_best_and_badge():
 
 
 def test_listing_fields():
-    html = """<div class="list_item symph_row" data-board-sn="11"><a class="subject_fixed" href="/service/board/park/11">t</a>
+    html = """<a class="board-nav-page active">1</a><div class="list_item notice" data-board-sn="1"></div>
+    <div class="list_item symph_row jirum" data-board-sn="11"><a class="subject_fixed" href="/service/board/park/11">t</a>
     <span class="timestamp">2025-01-01 00:00:00</span><span class="hit">1.2 k</span></div>
-    <div class="list_item symph_row" data-board-sn="12"><a class="subject_fixed" href="/service/board/park/12">t</a>
+    <div class="list_item symph_row jirum" data-board-sn="12"><a class="subject_fixed" href="/service/board/park/12">t</a>
     <span class="timestamp">2025-01-02 00:00:00</span><span class="hit">9</span><span class="rSymph05">4</span></div>"""
     got = listing_fields(parse_html(html))
     assert [(g["post_id"], g["view_text"], g["reply_text"]) for g in got] == [("11", "1.2 k", None), ("12", "9", "4")]
+    assert listing_fields(parse_html(html.replace(" active", ""))) == []
+
+
+def test_a_bare_sign_does_not_part_a_text():
+    assert parse_html("<div>3 < 5 &amp; 6<b>x</b></div>").text() == "3 < 5 & 6\nx"
 
 
 def test_post_jobs_on_spark(spark):
