@@ -16,7 +16,7 @@ from corvid.operators.quality import validate_observations
 from corvid.operators.tracking import track_changes
 from corvid.operators.windows import latest_per_key
 from corvid.plans.common import load
-from corvid.plans.pages import apply_fetches, post_comments, post_details, post_pages
+from corvid.plans.pages import apply_fetches, listing_observations, post_comments, post_details, post_pages
 from corvid.session import run_dir, ship_package
 from corvid.sources.sinks import sink_audit, sink_parquet, sink_partitioned
 
@@ -45,9 +45,9 @@ COMMENT_SCHEMA = T.StructType([
 def time_partitions(ts: str) -> list[F.Column]:
     """Date, hour and minute partition values of a poll time."""
     return [
-        F.date_format(ts, "yyyy-MM-dd").alias("date"),
-        F.date_format(ts, "HH").alias("hour"),
-        F.date_format(ts, "mm").alias("minute"),
+        F.to_date(ts).cast("string").alias("date"),
+        F.lpad(F.hour(ts).cast("string"), 2, "0").alias("hour"),
+        F.lpad(F.minute(ts).cast("string"), 2, "0").alias("minute"),
     ]
 
 
@@ -62,6 +62,16 @@ def track(spark: SparkSession, root: str, threshold: int = THRESHOLD) -> DataFra
     return sink_parquet(track_changes(state, obs, threshold), f"{out}/state")
 
 
+def search_etl(spark: SparkSession, root: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Merge the stored listing pages into the tracker state; return the posts whose details are due."""
+    state, pages = load(spark, root, "tracker_state", "listing_pages")
+    out = run_dir(spark, "forum_search_etl")
+    obs = sink_parquet(listing_observations(spark, pages).drop("view"), f"{out}/observations")
+    sink_parquet(validate_observations(obs).filter(F.col("reason").isNotNull()), f"{out}/quarantine")
+    following = sink_parquet(track_changes(state, obs, threshold), f"{out}/state")
+    return following.filter(~F.col("status").eqNullSafe("UNCHANGED")).drop("id")
+
+
 def latest_post_pages(pages: DataFrame, state: DataFrame) -> DataFrame:
     """The latest successful post page of each tracked url (chosen on metadata only)."""
     cands = post_pages(pages).select("url", "fetched_at", "page_id").join(state.select("url"), "url", "left_semi")

@@ -82,7 +82,7 @@ def by_country(spark: SparkSession, root: str, indicator: str = INDICATOR, year:
     countries_t = sink_table(countries, "country_codes", f"{out}/country_codes")
     vals = _year_values(docs, indicator, year)
     enriched = vals.join(
-        F.broadcast(countries_t.select(F.col("alpha_3").alias("code"), "name", "region", "sub_region")),
+        countries_t.select(F.col("alpha_3").alias("code"), "name", "region", "sub_region"),
         "code", "left",
     ).select("code", "value", "name", "region", "sub_region")
     return sink_table(enriched, "indicator_by_country", f"{out}/indicator_by_country")
@@ -99,9 +99,8 @@ def wide(spark: SparkSession, root: str, indicator: str = INDICATOR) -> DataFram
 
 def _ranked_values(spark: SparkSession, root: str, indicator: str, year: int) -> DataFrame:
     docs, countries = load(spark, root, "indicator_docs", "country_codes")
-    # country_codes is a fixed reference list (about 250 rows), safe to broadcast.
     return _year_values(docs, indicator, year).join(
-        F.broadcast(countries), F.col("code") == F.col("alpha_3"), "inner"
+        countries, F.col("code") == F.col("alpha_3"), "inner"
     )
 
 

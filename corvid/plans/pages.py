@@ -105,16 +105,11 @@ def keyword_mentions(spark: SparkSession, root: str) -> DataFrame:
     """How often each tracked keyword appears as a token in post titles, bodies and comments."""
     pages, sets = load(spark, root, "fetched_pages", "keyword_sets")
     parsed = parsed_posts(spark, pages)
-    texts = (
-        parsed.select(F.col("title").alias("text"))
-        .unionByName(parsed.select(F.col("content").alias("text")))
-        .unionByName(parsed.select(F.explode("comments.content").alias("text")))
-        .filter(F.col("text").isNotNull())
-    )
+    own = F.concat(F.array("title", "content"), F.coalesce("comments.content", F.array().cast("array<string>")))
+    texts = parsed.select(F.explode(own).alias("text")).filter(F.col("text").isNotNull())
     lexicon = sets.select(F.explode("keywords").alias("keyword")).select(F.trim("keyword").alias("keyword"))
     lexicon = lexicon.filter(F.col("keyword").isNotNull())
-    # keyword_sets is a fixed, small list of search sets.
-    return lexicon_term_count(texts, "text", F.broadcast(lexicon.distinct()))
+    return lexicon_term_count(texts, "text", lexicon.distinct())
 
 
 def review_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -142,16 +137,18 @@ def review_rows(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(subjects, "teacher_id", "left").select("teacher_id", "no", "subject", "text", "review_date")
 
 
-def listing_observations(spark: SparkSession, pages: DataFrame) -> DataFrame:
+def listing_observations(spark: SparkSession, pages: DataFrame, days: int = 14) -> DataFrame:
     """Search-listing pages to observations: url, post id, created time, views, comment count.
 
     The keyword is the page url's ``q`` parameter; the poll time is the fetch time;
-    a missing comment count is 0 and views accept the ``k``/``M``/``G`` suffixes.
+    a missing comment count is 0 and views accept the ``k``/``M``/``G`` suffixes. Posts
+    that were over ``days`` old when the page was fetched are left out.
     """
     ship_package(spark)
     items = extract_listing(pages.filter(good_fetch()), ["page_id", "url", "fetched_at"])
     href = F.col("href")
-    return items.select(
+    recent = extract_timestamp("time_text") >= F.col("fetched_at") - F.make_interval(days=F.lit(days))
+    return items.filter(F.coalesce(recent, F.lit(True))).select(
         F.when(href.startswith("/"), F.concat(F.lit(FORUM_ROOT), href)).otherwise(href).alias("url"),
         "post_id",
         F.lit("CHANGED").alias("status"),
@@ -165,6 +162,11 @@ def listing_observations(spark: SparkSession, pages: DataFrame) -> DataFrame:
     )
 
 
+def forum_listing_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Observations from the stored search-listing pages."""
+    return listing_observations(spark, load(spark, root, "listing_pages"))
+
+
 def review_top_terms(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     """Per teacher, the k most frequent whitespace words of their reviews (ties by word)."""
     reviews = review_rows(spark, root).filter(F.col("text").isNotNull())

@@ -10,6 +10,7 @@ from corvid.operators import text as tx
 from corvid.operators.quality import check_unique
 from corvid.plans.common import load
 from corvid.session import run_dir, ship_package
+from corvid.sources.files import scan_text
 from corvid.sources.sinks import sink_parquet
 
 # Comments with this marker are left out of the polarity counts.
@@ -21,10 +22,27 @@ THREAD_STOP_WORDS = [
 ]
 
 
+#: Characters with the Unicode property White_Space, and the four separators U+001C to U+001F.
+WHITE_SPACE = r"[\u0009-\u000D\u001C-\u0020\u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]+"
+
+
 def tweet_word_count(spark: SparkSession, root: str) -> DataFrame:
     return tx.word_count(load(spark, root, "tweets"), "text")
 
 
+def document_word_count(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the document corpus with their counts, exported as tab-separated lines and read back.
+
+    A word holds no white space, so a line needs no quoting.
+    """
+    words = F.explode(F.split(F.col("text"), WHITE_SPACE))
+    counts = tx.count_terms(load(spark, root, "documents").select(words.alias("word")).filter("word <> ''"), [])
+    path = f"{run_dir(spark, 'document_word_count')}/counts"
+    counts.select(F.concat_ws("\t", "word", "n")).write.text(path)
+    line = F.split("value", "\t")
+    return scan_text(spark, path).select(line[0].alias("word"), line[1].cast("bigint").alias("n"))
+
+
 def thread_top_terms(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k most common Unicode word tokens over every comment text."""
     threads = load(spark, root, "scored_threads")
@@ -48,8 +66,8 @@ def tweet_top_terms_by_class(spark: SparkSession, root: str, k: int = 200) -> Da
 def tweet_normalized_tokens(spark: SparkSession, root: str) -> DataFrame:
     """Lemmatised, stemmed tokens without stop words, one row per kept token of each post."""
     ship_package(spark)
-    tweets = load(spark, root, "tweets")
-    return tx.normalize_tokens(tweets, "text", ["id", "target"])
+    tweets, lemmas = load(spark, root, "tweets", "verb_lemmas")
+    return tx.normalize_tokens(tweets, "text", ["id", "target"], lemmas=lemmas)
 
 
 def tweet_normalized_top_terms(spark: SparkSession, root: str, k: int = 200) -> DataFrame:

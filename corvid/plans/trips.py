@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from corvid.operators import profile
 from corvid.plans.common import load
 from corvid.session import run_dir
-from corvid.sources.sinks import sink_partitioned
+from corvid.sources.sinks import sink_parquet, sink_partitioned
 from corvid.sources.tables import SCHEMAS
 
 NUMERIC = ["passenger_count", "trip_distance", "fare_amount", "tip_amount", "tolls_amount", "total_amount"]
@@ -120,8 +120,9 @@ def value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def crosstab(spark: SparkSession, root: str) -> DataFrame:
-    """Vendor by payment type: the wide form (p0..p4), pivoted from the long form."""
-    _long, wide = profile.crosstab(load(spark, root, "trip_records"), "vendor_id", "payment_type", [0, 1, 2, 3, 4])
+    """Vendor by payment type: the wide form (p0..p4); the long form is written as a side output."""
+    long, wide = profile.crosstab(load(spark, root, "trip_records"), "vendor_id", "payment_type", [0, 1, 2, 3, 4])
+    sink_parquet(long, f"{run_dir(spark, 'trip_crosstab')}/long")
     return wide.select("vendor_id", *[F.col(str(p)).alias(f"p{p}") for p in range(5)])
 
 

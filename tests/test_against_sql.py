@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from corvid.plans import community, indicator, pages, runlog, text, tracker, trips
+from corvid.plans import community, indicator, pages, runlog, sales, text, tracker, trips
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -17,6 +17,10 @@ CASES = [
     (indicator.json_long, indicator.INDICATOR_VALUES_SQL),
     (indicator.by_country, indicator.INDICATOR_BY_COUNTRY_SQL),
     (indicator.wide, indicator.INDICATOR_WIDE_SQL),
+    (sales.customer_orders, sales.CUSTOMER_ORDERS_SQL),
+    (sales.revenue_by_part_type, sales.REVENUE_BY_PART_TYPE_SQL),
+    (sales.nation_report, sales.NATION_REPORT_SQL),
+    (sales.saved_part_search, sales.SAVED_PART_SEARCH_SQL),
     (trips.daily_metrics, trips.TRIP_DAILY_METRICS_SQL),
     (trips.summary, trips.TRIP_SUMMARY_SQL),
     (trips.clean_export, trips.TRIP_CLEAN_EXPORT_SQL),

@@ -47,3 +47,22 @@ def test_normalized_top_terms_follow_token_counts(spark, sf0001):
         want += [(target, i, tok, n) for i, (tok, n) in enumerate(ranked, start=1)]
     got = [tuple(r) for r in plans_text.tweet_normalized_top_terms(spark, sf0001).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_contractions_are_split_off(spark):
+    df = spark.createDataFrame([(1, "my sister's birthday, John's guitar didn't")], "id long, text string")
+    got = {r["token"] for r in normalize_tokens(df, "text", ["id"]).collect()}
+    assert {"sister", "john", "guitar"} <= got and not any("'" in token for token in got)
+
+
+def test_exported_word_counts_read_back_whole(spark, tmp_path):
+    import re
+    from collections import Counter
+
+    from corvid.plans.text import document_word_count
+
+    # Made-up texts with quotes, backslashes, a separator character and a no-break space.
+    texts = ['say "hi" \\n "hi"', "a\x1cb\u00a0c\r\nd", None, "  ", "The the"]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    want = Counter(w for t in texts if t for w in re.split(r"[\s\x1c-\x1f]+", t) if w)
+    assert {r.word: r.n for r in document_word_count(spark, str(tmp_path)).collect()} == want
