@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 
 from corvid.session import run_dir
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(frame: DataFrame, job: str) -> DataFrame:
     """Write ``frame`` to a fresh folder under the checkpoint folder and read it back.
 
-    This cuts the lineage, and the rows survive a lost executor.
+    This cuts the lineage, and the rows survive a lost executor. What was shuffled for
+    the table is deleted once it is written.
     """
-    path = run_dir(frame.sparkSession, job)
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    spark = frame.sparkSession
+    path, before = run_dir(spark, job), spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        frame.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(frame.schema).parquet(path)
