@@ -177,7 +177,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     bands = classes.select("id", "signature", F.explode("bands").alias("band"))
     candidates = gathered(in_blocks(bands, "band", "id", BLOCK)).mapInArrow(_candidate_links(percent / 100), "a long, b long")
     areas = stored(connected_components(candidates), "near_duplicates")
-    members = in_blocks(areas, "component", "node", BLOCK).join(texts, F.col("node") == F.col("id")).drop("node")
+    # Candidates grow with the documents, so they are merged with the texts at every size.
+    members = in_blocks(areas, "component", "node", BLOCK).hint("merge").join(texts, F.col("node") == F.col("id")).drop("node")
     confirmed = gathered(members).mapInArrow(_confirmed_links(percent), "a long, b long")
     same_set = classes.select("set_key", F.col("id").alias("first_id"))
     found = (
