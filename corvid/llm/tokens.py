@@ -104,7 +104,10 @@ class ByteBpe:
         return b"".join(map(self.bytes_of.__getitem__, memoryview(ids).cast("I")))
 
 
-_codec = lru_cache(maxsize=1)(ByteBpe)
+@lru_cache(maxsize=1)
+def _codec(lines: bytes) -> ByteBpe:
+    """One encoder for each worker."""
+    return ByteBpe(lines)
 
 
 def encode_documents(docs: DataFrame, ranks_path: str | None = None, text_column: str = "text") -> DataFrame:
