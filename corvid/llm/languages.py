@@ -26,8 +26,8 @@ SAMPLE_ROWS = 3000
 UNKNOWN = "und"
 
 
-def ngram_counts(text: str) -> np.ndarray:
-    """How often the n-grams of each slot occur in a text."""
+def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The slots of the n-grams of a text, and how often those of each slot occur."""
     one = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
     counts = np.zeros(SLOTS, np.int64)
     grams = one.copy()
@@ -37,7 +37,8 @@ def ngram_counts(text: str) -> np.ndarray:
         if size > 1:
             grams = grams[:-1] * np.uint32(0x01000193) + one[size - 1 :]
         counts += np.bincount((grams * np.uint32(0x9E3779B1)) >> np.uint32(17), minlength=SLOTS)
-    return counts
+    slots = np.flatnonzero(counts).astype(np.uint16)
+    return slots, counts[slots].astype(np.uint32)
 
 
 @dataclass
@@ -49,19 +50,18 @@ class LanguageModel:
     weights: np.ndarray
     temperature: float = 1.0
 
-    def features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slots = np.flatnonzero(counts)
-        values = np.log1p(counts[slots]) * self.idf[slots]
-        return np.append(slots, SLOTS), np.append(values / max(np.sqrt(values @ values), 1e-12), 1.0)
+    def features(self, slots: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = np.log1p(counts) * self.idf[slots]
+        return np.append(slots.astype(np.int32), np.int32(SLOTS)), np.append(values / max(np.sqrt(values @ values), 1e-12), 1.0)
 
-    def probabilities(self, counts: np.ndarray) -> np.ndarray:
-        slots, values = self.features(counts)
+    def probabilities(self, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        slots, values = self.features(slots, counts)
         return softmax(values @ self.weights[slots] / self.temperature)
 
     def predict(self, text: str | None) -> tuple[str, float]:
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
-        found = self.probabilities(ngram_counts(text))
+        found = self.probabilities(*ngram_counts(text))
         best = int(found.argmax())
         return self.languages[best], float(found[best])
 
@@ -101,7 +101,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(SLOTS, np.int64)
     for batch in batches:
         for text in batch.column("text").to_pylist():
-            total += ngram_counts(text) > 0
+            total[ngram_counts(text)[0]] += 1
     slots = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "documents"])
 
@@ -111,9 +111,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         slots, counts = [], []
         for text in batch.column("text").to_pylist():
-            own = ngram_counts(text)
-            slots.append(np.flatnonzero(own).astype(np.uint16).tobytes())
-            counts.append(own[own > 0].astype(np.uint32).tobytes())
+            for column, values in zip((slots, counts), ngram_counts(text)):
+                column.append(values.tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("label"), pa.array(slots, pa.binary()), pa.array(counts, pa.binary())], ["label", "slots", "counts"]
         )
@@ -141,17 +140,17 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> L
     model = LanguageModel(languages, np.log((1 + sum(sizes.values())) / (1 + documents)) + 1, np.zeros(0))
     examples = []
     for row in sample.limit(2 * sample_rows).collect():
-        counts = np.zeros(SLOTS, np.int64)
-        counts[np.frombuffer(row.slots, np.uint16)] = np.frombuffer(row.counts, np.uint32)
-        examples.append((counts, languages.index(row.label)))
+        examples.append((np.frombuffer(row.slots, np.uint16), np.frombuffer(row.counts, np.uint32), languages.index(row.label)))
     examples = [examples[i] for i in np.random.default_rng(3).permutation(len(examples))]
     fitted = examples[: -max(1, len(examples) // 5)] or examples
-    model.weights = fit_weights([(*model.features(counts), label) for counts, label in fitted], len(languages))
+    model.weights = fit_weights([(*model.features(slots, counts), label) for slots, counts, label in fitted], len(languages))
     unseen = examples[-max(1, len(examples) // 5) :]
-    losses = {}
-    for model.temperature in np.geomspace(0.05, 20, 60):
-        losses[model.temperature] = -sum(np.log(max(model.probabilities(c)[k], 1e-300)) for c, k in unseen)
-    model.temperature = float(min(losses, key=losses.__getitem__))
+    scores = []
+    for slots, counts, label in unseen:
+        slots, values = model.features(slots, counts)
+        scores.append((values @ model.weights[slots], label))
+    losses = {t: -sum(np.log(max(softmax(s / t)[k], 1e-300)) for s, k in scores) for t in np.geomspace(0.05, 20, 60).tolist()}
+    model.temperature = min(losses, key=losses.__getitem__)
     return model
 
 
