@@ -20,10 +20,14 @@ def in_blocks(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
     rows are compared across them only.
     """
     sizes = rows.groupBy(key).agg(F.count(F.lit(1)).alias("group_rows")).where("group_rows > 1")
+    return split_groups(rows.join(sizes, key), key, member, block)
+
+
+def split_groups(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """The layout of ``in_blocks`` for rows that come with the size of their group as ``group_rows``."""
     blocks = F.ceil(F.col("group_rows") / block).cast("int")
     return (
-        rows.join(sizes, key)
-        .withColumn("own", F.pmod(F.xxhash64(F.lit(7), member), blocks).cast("int"))
+        rows.withColumn("own", F.pmod(F.xxhash64(F.lit(7), member), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("side", (F.col("own") > F.col("other")).cast("int"))
         .withColumn("cell", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))

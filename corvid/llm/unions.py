@@ -31,3 +31,16 @@ class Unions:
         roots = np.array([self.find(x) for x in range(len(self.parent))])
         members = np.flatnonzero(roots != np.arange(len(roots)))
         return np.stack([members, roots[members]], 1)
+
+
+def linked_sets(size: int, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """The same rows as ``Unions.links`` after joining all ``x[i]`` with ``y[i]``, for many pairs at once."""
+    name = np.arange(size)
+    while True:
+        before = name.copy()
+        np.minimum.at(name, x, name[y])
+        np.minimum.at(name, y, name[x])
+        name = name[name]
+        if (name == before).all():
+            members = np.flatnonzero(name != np.arange(size))
+            return np.stack([members, name[members]], 1)
