@@ -21,8 +21,10 @@ from corvid.sources.tables import read_table
 
 #: Words from which on a repeated sequence counts.
 REPEAT_WORDS = 8
-#: Most of a text that repeated sequences may cover, and the most words of one.
-MAX_COVERED, MAX_REPEAT = 0.4, 400
+#: Most of a text that repeated sequences may cover: the share usual for sequences of eight words.
+MAX_COVERED = 0.12
+#: Most words of one repeated sequence, and the share of a text that it may have if that is more.
+MAX_REPEAT, MAX_REPEAT_SHARE = 50, 0.01
 FIELDS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_covered_words", "longest_repeat"]
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
@@ -127,7 +129,8 @@ def repetition_measures(docs: DataFrame, id_column: str = "doc_id", text_column:
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, " + ", ".join(f"{name} long" for name in FIELDS)
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    within = (F.col("n_covered_words") <= MAX_COVERED * F.col("n_words")) & (F.col("longest_repeat") <= MAX_REPEAT)
+    longest = F.greatest(F.lit(MAX_REPEAT), MAX_REPEAT_SHARE * F.col("n_words"))
+    within = (F.col("n_covered_words") <= MAX_COVERED * F.col("n_words")) & (F.col("longest_repeat") <= longest)
     return (
         texts.mapInArrow(_measures, schema)
         .withColumns({"base_failed": failed, "kept": ~failed & within})
