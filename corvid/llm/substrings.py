@@ -31,9 +31,11 @@ from corvid.sources.tables import read_table
 WINDOW, ANCHOR = 50, 24
 #: Bytes of text for which one part of the key space is made.
 PART_BYTES = 8 << 20
+#: Bytes of text in which runs are looked for at once, so that the arrays for each byte stay small.
+PIECE_BYTES = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
 _FOUND = "row long, covered binary, open binary"
-_TYPES = (np.uint64, np.uint32, np.uint32, np.uint32, np.uint8, np.int64, np.int64)
+_TYPES = (np.uint64, np.uint64, np.uint32, np.uint32, np.uint8, np.int64, np.int64)
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -76,6 +78,17 @@ def window_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return first, last, hashes[anchor[first]]
 
 
+def _runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``window_runs`` over a few documents at a time."""
+    found, row = [window_runs(data[:0], offsets[:1])], 0
+    while row < len(offsets) - 1:
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + PIECE_BYTES, "right")) - 1)
+        first, last, hashes = window_runs(data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row])
+        found.append((first + offsets[row], last + offsets[row], hashes))
+        row = end
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 class Levels:
     """Sorted batches of hashes that merge while they are of like size."""
 
@@ -162,7 +175,7 @@ def _index_runs(parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, offsets in text_slices(batches, "text"):
             ids, keys = _ids(batch)
-            first, last, hashes = window_runs(data, offsets)
+            first, last, hashes = _runs(data, offsets)
             content = span_hashes(data, first, last + WINDOW)
             rows = np.searchsorted(offsets, first, "right") - 1
             order = np.lexsort((ids[rows], content))
@@ -171,7 +184,7 @@ def _index_runs(parts: int) -> Callable:
             covered = np.zeros(len(first), bool)
             covered[order] = ids[rows[order]] > smallest
             starts, left = first - offsets[rows], ~covered
-            out = list(_entries(parts, hashes[left], content[left] >> np.uint64(32), rows[left], starts[left], (last - first)[left], ids, keys))
+            out = list(_entries(parts, hashes[left], content[left], rows[left], starts[left], (last - first)[left], ids, keys))
             ends = starts + last - first + WINDOW
             out += [(key % parts, key, spans) for key, spans in _by_row(rows[covered], keys, starts[covered], ends[covered])]
             yield _cell_batch(out)
