@@ -45,8 +45,13 @@ def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Replace the texts by token ids."""
-    return encode_documents(docs).withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).drop("text", "n_chars", "decoded")
+    """Replace the texts by token ids.
+
+    Files are read in any order, so each row keeps its place in the mixed table: sorting by
+    ``mixed_file`` and ``mixed_row`` gives the mixed order.
+    """
+    place = {"mixed_file": F.col("_metadata.file_name"), "mixed_row": F.col("_metadata.row_index")}
+    return encode_documents(docs.withColumns(place)).withColumn("n_tokens", (F.length("token_ids") / 4).cast("long")).drop("text", "n_chars", "decoded")
 
 
 STAGES = [
