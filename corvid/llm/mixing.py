@@ -5,53 +5,56 @@ block. Block number k of a source with weight w may run from slot k / w on and m
 run by slot (k + 1) / w, both rounded outward. Giving every slot to the released block
 with the earliest deadline keeps each source within one block of its share at all times.
 
-Weights are whole shares of a period, after which releases and deadlines repeat, so one
-period is scheduled and every block finds its slot by arithmetic, however many there are.
+Only the sizes of the sources and the order of the blocks are handled in one place; a block
+stands for many documents, which find their slots by a join.
 """
 
 from __future__ import annotations
 
+import heapq
+from array import array
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from corvid.sources.tables import read_table
 
-#: Characters of a block, and slots of a period.
-BLOCK_CHARS, PERIOD = 1 << 17, 1000
-#: Sources that get a weight of their own; the smaller ones share one.
-MOST_SOURCES = 200
+#: Characters of a block.
+BLOCK_CHARS = 1 << 17
 #: Target weights follow the size of a source to this power, unless they are given.
 FLATTEN = 0.7
 #: Rows that are numbered together, about.
 GROUP_ROWS = 1000
 
 
-def whole_shares(weights: list[float], period: int = PERIOD) -> list[int]:
-    """Shares of the period near the weights: whole, at least one each, and complete."""
-    if len(weights) > period:
-        raise ValueError("more sources than slots in a period")
-    exact = [w * (period - len(weights)) / sum(weights) for w in weights]
-    shares = [1 + int(x) for x in exact]
-    by_rest = sorted(range(len(weights)), key=lambda i: (int(exact[i]) - exact[i], i))
-    for i in by_rest[: period - sum(shares)]:
-        shares[i] += 1
-    return shares
-
-
-def period_slots(spark: SparkSession, shares: list[int]) -> DataFrame:
-    """Earliest-deadline-first over one period: ``pool``, ``turn`` (which of its blocks) and ``position``."""
-    p, count = f"array({', '.join(map(str, shares))})", len(shares)
-    earliest = f"""array_min(filter(transform(sequence(0, {count - 1}), i -> if(
-        done[i] < {p}[i] and done[i] * {PERIOD} div {p}[i] <= t,
-        struct(((done[i] + 1) * {PERIOD} + {p}[i] - 1) div {p}[i] as deadline, i as pool), null)), x -> x is not null)).pool"""
-    order = f"""aggregate(sequence(0, {PERIOD - 1}),
-        struct(array_repeat(0L, {count}) as done, cast(array() as array<int>) as slots),
-        (s, t) -> aggregate(array({earliest.replace('done[', 's.done[')}), s, (a, chosen) ->
-            struct(transform(a.done, (n, i) -> if(i = chosen, n + 1, n)) as done, array_append(a.slots, chosen) as slots)),
-        s -> s.slots)"""
-    slots = spark.range(1).select(F.posexplode(F.expr(order)).alias("position", "pool"))
-    return slots.withColumn("turn", F.row_number().over(W.partitionBy("pool").orderBy("position")) - 1)
+def block_slots(weights: list[float], counts: list[int]) -> pa.Table:
+    """Earliest-deadline-first over the given number of blocks of each pool: one row for each block.
+
+    Weights are taken as integers of 52 bits, so that releases and deadlines are exact.
+    """
+    total = sum(weights)
+    shares = [max(1, round(w / total * 2**52)) for w in weights]
+    whole = sum(shares)
+    waiting = [(0, pool) for pool, count in enumerate(counts) if count]
+    ready: list[tuple[int, int, int]] = []
+    done, slot = [0] * len(counts), 0
+    columns = {name: array("q") for name in ("pool", "block", "release", "deadline", "slot")}
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, pool = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(done[pool] + 1) * whole // shares[pool]), pool, release))
+        deadline, pool, release = heapq.heappop(ready)
+        for column, value in zip(columns.values(), (pool, done[pool], release, deadline, slot)):
+            column.append(value)
+        done[pool] += 1
+        if done[pool] < counts[pool]:
+            heapq.heappush(waiting, (done[pool] * whole // shares[pool], pool))
+        slot += 1
+    return pa.table({name: pa.array(column, pa.int64()) for name, column in columns.items()})
 
 
 def _numbered(docs: DataFrame, size: Column, key: Column) -> DataFrame:
@@ -77,36 +80,32 @@ def mix_sources(
     """Add ``block`` (number within the source), ``release``, ``deadline`` and ``slot`` to every row.
 
     Sorting by ``slot`` gives the mixed order. ``weights`` names sources with their target
-    weights; a source without one joins the shared rest. By default the larger sources
-    are weighted by a power of their size. All rows are kept: once a source has run out,
+    weights; sources without one share the smallest. By default every source is weighted by
+    a power of its size. All rows are kept: once a source has run out,
     its slots stay empty and the others keep their proportions. A null source is a source;
     a null or empty text takes no room. Input columns of the four names are replaced.
     """
     spark = docs.sparkSession
     docs = docs.drop("block", "release", "deadline", "slot")
     size = F.coalesce(F.length(text_column), F.lit(0)).cast("long")
+    sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(size).alias("size")).orderBy(F.desc("size"), "source").collect()
     if weights is None:
-        sizes = docs.groupBy(F.col(source_column).alias("source")).agg(F.sum(size).alias("size"))
-        largest = sizes.orderBy(F.desc("size"), "source").limit(MOST_SOURCES).collect()
-        weights = {row["source"]: max(row["size"], 1) ** FLATTEN for row in largest}
-    named = [*weights]
-    shares = whole_shares([*weights.values(), min(weights.values(), default=1.0)])
-    pool = F.lit(len(named))
-    for number, name in enumerate(named):
-        pool = F.when(F.col(source_column).eqNullSafe(F.lit(name)), number).otherwise(pool)
-    keyed = docs.withColumn("_pool", pool)
-    share = F.array(*map(F.lit, shares))[F.col("_pool")].cast("long")
+        weights = {row["source"]: max(row["size"], 1) ** FLATTEN for row in sizes}
+    pools = {name: number for number, name in enumerate(weights)}
+    held: dict[int, int] = {}
+    for row in sizes:
+        pool = pools.get(row["source"], len(pools))
+        held[pool] = held.get(pool, 0) + row["size"]
+    targets = [*weights.values(), *[min(weights.values(), default=1.0)] * (len(pools) in held)]
+    counts = [held[pool] // block_chars + 1 if pool in held else 0 for pool in range(len(targets))]
+    names = pa.table({"_source": pa.array(pools, pa.string()), "_pool": pa.array(pools.values(), pa.int64())})
+    named = F.broadcast(spark.createDataFrame(names))
+    keyed = docs.join(named, F.col(source_column).eqNullSafe(F.col("_source")), "left").withColumn("_pool", F.coalesce("_pool", F.lit(len(pools))))
     block = F.floor(F.col("_before") / block_chars).cast("long")
-    placed = _numbered(keyed, size, F.xxhash64(id_column, source_column)).withColumns({"block": block, "_share": share})
-    slots = F.broadcast(period_slots(spark, shares))  # one row for each slot of a period
-    return (
-        placed.join(slots, (placed["_pool"] == slots["pool"]) & (placed["block"] % placed["_share"] == slots["turn"]))
-        .withColumns({
-            "release": F.expr(f"block * {PERIOD} div _share"),
-            "deadline": F.expr(f"((block + 1) * {PERIOD} + _share - 1) div _share"),
-            "slot": F.expr(f"(block div _share) * {PERIOD} + position"),
-        })
-        .select(*docs.columns, "block", "release", "deadline", "slot")
+    placed = _numbered(keyed, size, F.xxhash64(id_column, source_column)).withColumn("_block", block)
+    slots = spark.createDataFrame(block_slots(targets, counts))
+    return placed.join(slots, (F.col("_pool") == F.col("pool")) & (F.col("_block") == F.col("block"))).select(
+        *[placed[name] for name in docs.columns], "block", "release", "deadline", "slot"
     )
 
 
