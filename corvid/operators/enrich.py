@@ -82,6 +82,11 @@ def enrich_sentiment(posts: DataFrame, classifier: Callable[[dict], str], key: s
     ship_package(posts.sparkSession)
     ask_schema = T.StructType([posts.schema[key], T.StructField("reply", T.StringType())])
     replies = posts.select(key, "title", "content", "comments").mapInPandas(_ask(classifier, key), ask_schema)
+    return attach_replies(posts, replies, key)
+
+
+def attach_replies(posts: DataFrame, replies: DataFrame, key: str = "page_id") -> DataFrame:
+    """The result of ``enrich_sentiment`` from stored replies (``key, reply``, at most one for each key)."""
     parsed = replies.select(key, parse_fenced_json("reply", REPLY_SCHEMA).alias("_r"))
     joined = posts.join(parsed, key, "left")
     labels = F.col("_r").getField(COMMENTS_KEY)
