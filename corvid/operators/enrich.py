@@ -99,6 +99,14 @@ def attach_replies(posts: DataFrame, replies: DataFrame, key: str = "page_id") -
     )
 
 
+def reply_labels(reply: F.Column, comments: F.Column) -> F.Column:
+    """The labels that a stored reply gives to a post with so many comments, as ``attach_replies`` does; NULL if it can't be read."""
+    parsed = parse_fenced_json(reply, REPLY_SCHEMA)
+    post = F.array(F.coalesce(parsed.getField(POST_LABEL_KEY), F.lit("neutral")))
+    others = F.coalesce(parsed.getField(COMMENTS_KEY).getField(COMMENT_LABEL_KEY), F.array().cast("array<string>"))
+    return F.when(parsed.isNotNull(), F.concat(post, F.slice(others, F.lit(1), comments)))
+
+
 def slot_metrics(views: DataFrame, labelled: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Per time slot: total views, posts plus comments, and positive/negative/neutral counts.
 

@@ -67,15 +67,13 @@ class Element:
 
     def text_nodes(self, skip: Callable[[Element], bool] | None = None) -> list[str]:
         out: list[str] = []
-
-        def walk(el: Element) -> None:
-            for c in el.children:
-                if isinstance(c, str):
-                    out.append(c)
-                elif c.tag not in NON_TEXT_TAGS and not (skip and skip(c)):
-                    walk(c)
-
-        walk(self)
+        waiting: list[Element | str] = [self]  # no recursion: pages may nest without limit
+        while waiting:
+            part = waiting.pop()
+            if isinstance(part, str):
+                out.append(part)
+            elif part is self or part.tag not in NON_TEXT_TAGS and not (skip and skip(part)):
+                waiting.extend(reversed(part.children))
         return out
 
     def text(self, skip: Callable[[Element], bool] | None = None) -> str:

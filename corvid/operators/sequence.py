@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from corvid.session import checkpoint_root
 
 
-#: Relative rank accuracy of the approximate percentiles that bracket exact ones.
+#: Relative rank accuracy of the approximate percentiles that bracket exact ones. In groups
+#: of fewer rows than its double, brackets would be narrower than a row and are left open.
 BRACKET_ACCURACY = 10_000
+#: Distinct values of a group that one task sorts at most; more are narrowed down again.
+MOST_SORTED = 1_000_000
+#: Parts into which the distinct values are divided for that.
+NARROWING_PARTS = 200
 
 
 def ordinal_positions(
@@ -74,6 +79,33 @@ def ordinal_positions(
     return placed, sizes
 
 
+def _narrowed(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep only the values near the wanted positions ``_low`` and ``_high`` of each key.
+
+    ``counts`` has each distinct value ``_v`` with its ``count``. Approximate percentiles
+    part the values of a key; the parts' sums tell which of them hold the positions, which
+    are then counted from the first value that stays.
+    """
+    grid = [i / NARROWING_PARTS for i in range(1, NARROWING_PARTS)]
+    ends = counts.groupBy(*keys).agg(F.percentile_approx("_v", grid, BRACKET_ACCURACY).alias("_ends"))
+    part = F.size(F.filter("_ends", lambda end: end < F.col("_v")))
+    parted = null_safe_join(counts, ends, keys).withColumn("_part", part).drop("_ends")
+    upto = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    sums = parted.groupBy(*keys, "_part").agg(F.sum("count").alias("_sum"), F.first("_low").alias("_l"), F.first("_high").alias("_h"))
+    sums = sums.withColumn("_end", F.sum("_sum").over(upto)).withColumn("_start", F.col("_end") - F.col("_sum"))
+    near = sums.filter((F.col("_start") <= F.col("_h")) & (F.col("_end") > F.col("_l")))
+    kept = near.withColumn("_before", F.min("_start").over(Window.partitionBy(*keys))).select(*keys, "_part", "_before")
+    moved = {name: F.col(name) - F.col("_before") for name in ("_low", "_high")}
+    return null_safe_join(parted, kept, [*keys, "_part"]).withColumns(moved).drop("_part", "_before")
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Inner join on ``keys``, where NULL equals NULL; the keys appear once."""
+    renamed = right.select(*[F.col(c).alias(f"_r_{c}") for c in keys], *[c for c in right.columns if c not in keys])
+    same = reduce(lambda a, b: a & b, [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in keys])
+    return left.join(renamed, same).drop(*[f"_r_{c}" for c in keys])
+
+
 def exact_percentiles(
     df: DataFrame,
     group_cols: list[str],
@@ -85,43 +117,50 @@ def exact_percentiles(
 
     NULL values are ignored. Approximate percentiles just below and above each quantile
     bracket the wanted positions. One pass counts what lies below each bracket, and only
-    the distinct values inside are sorted, a small share of a large group. Returns
-    ``group_cols``, ``n`` and one column per quantile.
+    the distinct values inside are looked at further. While a group has more of them than
+    one task should sort, they are narrowed down again. Returns ``group_cols``, ``n`` and
+    one column per quantile.
     """
     names = names or [f"q{int(round(q * 100))}" for q in quantiles]
     if not group_cols:
         whole = exact_percentiles(df.withColumn("_all", F.lit(0)), ["_all"], value_col, quantiles, names)
         return whole.drop("_all")
     vals = df.filter(F.col(value_col).isNotNull()).select(*group_cols, F.col(value_col).alias("_v"))
-    margin = 10 / BRACKET_ACCURACY
+    k, margin = len(quantiles), 10 / BRACKET_ACCURACY
     ends = [max(0.0, q - margin) for q in quantiles] + [min(1.0, q + margin) for q in quantiles]
     bounds = vals.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", ends, BRACKET_ACCURACY).alias("_b")
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", ends, BRACKET_ACCURACY).alias("_b"),
+        F.min("_v").alias("_min"), F.max("_v").alias("_max"),
     )
-    keyed = bounds.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "n", "_b")
-    same_group = reduce(lambda a, b: a & b, [vals[c].eqNullSafe(keyed[f"_g_{c}"]) for c in group_cols])
-    placed = vals.join(keyed, same_group)
-    k = len(quantiles)
+    small = F.col("n") < 2 * BRACKET_ACCURACY
+    open_ends = F.concat(F.array_repeat("_min", k), F.array_repeat("_max", k))
+    bounds = bounds.select(*group_cols, "n", F.when(small, open_ends).otherwise(F.col("_b")).alias("_b"))
+    placed = null_safe_join(vals, bounds, group_cols)
     below = placed.groupBy(*group_cols).agg(
-        F.first("n").alias("n"), *[F.count_if(F.col("_v") < F.col("_b")[i]).alias(f"_below_{i}") for i in range(k)]
+        F.first("n").alias("n"), F.array(*[F.count_if(F.col("_v") < F.col("_b")[i]) for i in range(k)]).alias("_below")
     )
     inside = F.array_compact(F.array(*[F.when(F.col("_v").between(F.col("_b")[i], F.col("_b")[i + k]), i) for i in range(k)]))
     counts = placed.select(*group_cols, "_v", F.explode(inside).alias("_q")).groupBy(*group_cols, "_q", "_v").count()
-    upto = Window.partitionBy(*group_cols, "_q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_end", F.sum("count").over(upto))
-    b = below.select(*[F.col(c).alias(f"_g_{c}") for c in group_cols], "n", *[f"_below_{i}" for i in range(k)])
-    found = ranked.join(b, reduce(lambda x, y: x & y, [ranked[c].eqNullSafe(b[f"_g_{c}"]) for c in group_cols]))
-    aggs = [F.first("n").alias("n")]
-    for i, (q, name) in enumerate(zip(quantiles, names)):
-        at = F.lit(q) * (F.col("n") - 1)
-        end = F.col("_end") + F.col(f"_below_{i}")
-
-        def value_at(position: Column) -> Column:
-            return F.max(F.when((F.col("_q") == i) & (end - F.col("count") <= position) & (position < end), F.col("_v")))
-
-        lo, hi = value_at(F.floor(at)), value_at(F.ceil(at))
-        aggs.append((lo + F.first(at - F.floor(at)) * (hi - lo)).alias(name))
-    return found.groupBy(*group_cols).agg(*aggs)
+    at = F.element_at(F.array(*[F.lit(float(q)) for q in quantiles]), F.col("_q") + 1) * (F.col("n") - 1)
+    before = F.element_at("_below", F.col("_q") + 1)
+    keys = [*group_cols, "_q"]
+    counts = null_safe_join(counts, below, group_cols).select(
+        *keys, "_v", "count", "n", (at - F.floor(at)).alias("_share"),
+        (F.floor(at) - before).alias("_low"), (F.ceil(at) - before).alias("_high"),
+    )
+    checkpoint_root(df.sparkSession)
+    counts = counts.checkpoint()
+    most = None
+    while (left := counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0) > MOST_SORTED and left != most:
+        most, counts = left, _narrowed(counts, keys).checkpoint()
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.withColumn("_end", F.sum("count").over(upto)).withColumn("_start", F.col("_end") - F.col("count"))
+    value = lambda wanted: F.max(F.when((F.col("_start") <= F.col(wanted)) & (F.col(wanted) < F.col("_end")), F.col("_v")))
+    found = ranked.groupBy(*keys).agg(F.first("n").alias("n"), F.first("_share").alias("_share"), value("_low").alias("_lo"), value("_high").alias("_hi"))
+    result = F.col("_lo") + F.col("_share") * (F.col("_hi") - F.col("_lo"))
+    return found.groupBy(*group_cols).agg(
+        F.first("n").alias("n"), *[F.max(F.when(F.col("_q") == i, result)).alias(name) for i, name in enumerate(names)]
+    )
 
 
 def assign_ids(df: DataFrame, order_cols: list[str], start: Column | int, id_col: str = "id") -> DataFrame:

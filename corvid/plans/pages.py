@@ -57,7 +57,7 @@ def _count(text_col: str, absent_default: int | None = 0) -> F.Column:
     return F.when(c.isNull(), F.lit(absent_default).cast("bigint")).otherwise(plain_int(c))
 
 
-def post_details(parsed: DataFrame, state: DataFrame) -> DataFrame:
+def post_details(parsed: DataFrame, state: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed post rows: the page's view count, else the tracker's, else NULL; likes and
     comment count 0 when the element is absent."""
     tracked_views = state.select(F.col("url").alias("_turl"), F.col("view").alias("_tview"))
@@ -65,7 +65,7 @@ def post_details(parsed: DataFrame, state: DataFrame) -> DataFrame:
         "page_id", "url", "post_id", "fetched_at", "title", "content",
         F.coalesce(plain_int("view_text"), F.col("_tview")).alias("view"),
         _count("like_text").alias("like"),
-        _count("reply_text").alias("comment_count"),
+        _count("reply_text").alias("comment_count"), *extra,
     )
 
 

@@ -44,6 +44,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "fetched_pages": _schema(
         ("page_id", _L), ("url", _S), ("fetched_at", _TS), ("http_status", _I), ("html", _S),
     ),
+    "classifier_replies": _schema(("page_id", _L), ("reply", _S)),
     "country_codes": _schema(
         ("name", _S), ("alpha_2", _S), ("alpha_3", _S), ("country_code", _S), ("iso_3166_2", _S),
         ("region", _S), ("sub_region", _S), ("intermediate_region", _S), ("region_code", _S),

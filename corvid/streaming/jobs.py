@@ -5,10 +5,7 @@ and keeps its progress in a checkpoint under the shared checkpoint folder, so a
 restart resumes after the last committed batch:
 
 - ``dedup_posts``: each post id emitted once across polls (file sink, exactly once).
-- ``land_comments``: comments of newly fetched post pages, partitioned by poll time
-  and keyword key, plus audit rows (two file sinks, exactly once).
-- ``slot_views``: views and observations per five-minute slot, each slot emitted
-  once the watermark has passed it (file sink, append).
+- ``slot_views``: views and observations per five-minute slot, late polls included.
 - ``track_changes_stream``: the change-tracking upsert with per-url state kept in
   the state store (``applyInPandasWithState``), updates appended to a file sink.
 """
@@ -22,19 +19,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.utils import AnalysisException
 
-from corvid.functions.columns import keyword_partition_key
-from corvid.operators.html import extract_posts
 from corvid.operators.quality import validate_observations
 from corvid.operators.sequence import assign_ids
 from corvid.operators.tracking import FOLD_SCHEMA, ORDER, STATE_SCHEMA, apply_observation
 from corvid.operators.windows import latest_per_key
-from corvid.plans.forum import time_partitions
-from corvid.plans.pages import post_comments, post_pages
 from corvid.session import ship_package
 from corvid.sources.tables import SCHEMAS, stream_table
 
 
-def _run(writer, available_now: bool = True):
+def run_stream(writer, available_now: bool = True):
+    """Start a stream; by default run it to the end of the available input."""
     q = (writer.trigger(availableNow=True) if available_now else writer).start()
     if available_now:
         q.awaitTermination()
@@ -55,24 +49,11 @@ def dedup_posts(
         .option("path", f"{out}/posts").option("checkpointLocation", f"{out}/checkpoint")
         .outputMode("append")
     )
-    _run(writer)
+    run_stream(writer)
     return spark.read.schema(SCHEMAS["community_posts"]).parquet(f"{out}/posts")
 
 
-def comment_rows(pages: DataFrame, state: DataFrame) -> DataFrame:
-    """Comments of post pages with the tracker's keyword key (``no_keyword`` if untracked)."""
-    parsed = extract_posts(post_pages(pages), ["page_id", "url", "post_id", "fetched_at"])
-    keys = state.select(F.col("url").alias("_u"), keyword_partition_key("keywords").alias("_k"))
-    with_keys = parsed.join(keys, F.col("url") == F.col("_u"), "left").withColumn(
-        "keyword_key", F.coalesce(F.col("_k"), F.lit("no_keyword"))
-    )
-    return post_comments(with_keys, ("keyword_key",)).select(
-        "page_id", "post_id", "comment_no", "content", "created_at", "like",
-        F.col("fetched_at").alias("checked_at"), "keyword_key", *time_partitions("fetched_at"),
-    )
-
-
-def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def batch_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """What the micro-batches of a stream have written so far, with the number of each as ``batch``."""
     schema = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
     try:
@@ -81,46 +62,6 @@ def _batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def land_comments(
-    spark: SparkSession, root: str, out: str, max_files: int | None = None, folder: str | None = None,
-) -> DataFrame:
-    """Land every comment of newly fetched post pages once, with one audit row per
-    (checked_at, keyword_key); returns the landed comments.
-
-    Two chained streams: the first parses pages and lands comments (file sink,
-    exactly once, hash-partitioned on the partition columns so every task writes
-    its own folders); the second reads the landed folder, whose sink log lists only
-    committed files, and appends the audit rows of keys without one, so an audit row
-    never describes data that failed to land and pages that arrive late get theirs too.
-    """
-    ship_package(spark)
-    state = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
-    rows = comment_rows(stream_table(spark, root, "fetched_pages", max_files, folder), state)
-    parts = ["date", "hour", "minute", "keyword_key"]
-    comments = (
-        rows.repartition(*parts).writeStream.format("parquet").partitionBy(*parts)
-        .option("path", f"{out}/comments").option("checkpointLocation", f"{out}/checkpoint_comments")
-        .outputMode("append")
-    )
-    _run(comments)
-    landed_stream = spark.readStream.schema(spark.read.parquet(f"{out}/comments").schema).parquet(f"{out}/comments")
-    def append_audit(batch: DataFrame, batch_id: int) -> None:
-        """Write the keys that no earlier batch has, under the batch's own folder, so that a retry replaces them."""
-        rows = batch.select(
-            "checked_at", F.col("keyword_key").alias("keywords_str"), F.lit("forum").alias("platform"),
-            F.lit(f"{out}/comments").alias("location"),
-        ).distinct()
-        earlier = _batches(batch.sparkSession, f"{out}/audit", rows.schema).filter(F.col("batch") < batch_id)
-        new = rows.join(earlier, ["checked_at", "keywords_str"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{out}/audit/batch={batch_id}")
-
-    _run(landed_stream.writeStream.option("checkpointLocation", f"{out}/checkpoint_audit").foreachBatch(append_audit))
-    landed = spark.read.parquet(f"{out}/comments")
-    return landed.select(
-        "page_id", "post_id", "comment_no", "content", "created_at", "like", "checked_at", "keyword_key"
-    )
-
-
 SLOT_SCHEMA = T.StructType([
     T.StructField("slot_start", T.TimestampNTZType()), T.StructField("slot_end", T.TimestampNTZType()),
     T.StructField("total_views", T.LongType()), T.StructField("observations", T.LongType()),
@@ -147,11 +88,11 @@ def slot_views(
             "total_views", "observations",
         ).write.mode("overwrite").parquet(f"{out}/slots/batch={batch_id}")
 
-    _run(
+    run_stream(
         checked.filter(F.col("reason").isNull()).writeStream
         .option("checkpointLocation", f"{out}/checkpoint").foreachBatch(write_sums)
     )
-    return _batches(spark, f"{out}/slots", SLOT_SCHEMA).groupBy("slot_start", "slot_end").agg(
+    return batch_rows(spark, f"{out}/slots", SLOT_SCHEMA).groupBy("slot_start", "slot_end").agg(
         F.sum("total_views").alias("total_views"), F.sum("observations").alias("observations")
     )
 
@@ -261,8 +202,8 @@ def track_changes_stream(
         .writeStream.format("parquet").option("path", f"{out}/updates")
         .option("checkpointLocation", f"{out}/checkpoint_updates").outputMode("append")
     )
-    _run(quarantine)
-    _run(updates)
+    run_stream(quarantine)
+    run_stream(updates)
     try:
         landed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates")
     except AnalysisException:

@@ -92,3 +92,10 @@ def test_post_jobs_on_spark(spark):
     assert [(c.comment_no, c.created_at, c.like) for c in comments] == [
         (1, dt.datetime(2025, 1, 14, 12, 45), 24), (2, dt.datetime(2025, 1, 15, 11, 27), 0)
     ]
+
+
+def test_deeply_nested_pages(spark):
+    html = f"<h3 class='post_subject'><span>title</span></h3><div class='post_article'>{'<div>' * 10_000}deep<b> down</b></div>"
+    pages = spark.createDataFrame([(1, html)], "page_id long, html string")
+    row = extract_posts(pages, ["page_id"]).first()
+    assert (row.title, row.content) == ("title", "deep\ndown")

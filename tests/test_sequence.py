@@ -7,6 +7,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from corvid.operators import sequence
 from corvid.operators.sequence import assign_ids, carry_last, exact_percentiles, ordinal_positions
 
 
@@ -31,6 +32,25 @@ def test_exact_percentiles_match_numpy(spark):
         assert got[g]["n"] == len(vals)
 
 
+def _assert_quartiles(spark, sizes):
+    rnd = random.Random(3)
+    values = {n: [rnd.choice([float(i), float(i % 7), rnd.random() * 1000]) for i in range(n)] for n in sizes}
+    df = spark.createDataFrame([(n, v) for n, own in values.items() for v in own], "g int, v double")
+    got = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()}
+    for n, own in values.items():
+        np.testing.assert_allclose([got[n]["q25"], got[n]["q50"], got[n]["q75"]], np.quantile(own, [0.25, 0.5, 0.75]))
+
+
+def test_percentiles_of_groups_of_every_size(spark):
+    _assert_quartiles(spark, range(1, 201))
+
+
+def test_percentiles_when_values_are_narrowed_down(spark, monkeypatch):
+    monkeypatch.setattr(sequence, "MOST_SORTED", 10)
+    monkeypatch.setattr(sequence, "NARROWING_PARTS", 5)
+    _assert_quartiles(spark, [1, 9, 40, 1000, 30_000])
+
+
 def test_ordinal_positions_dense(spark):
     rows = _rows(500)
     df = spark.createDataFrame(rows, "id long, g string, v double")

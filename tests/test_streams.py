@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators.quality import validate_observations
 from corvid.sources.tables import read_table
-from corvid.streaming.jobs import dedup_posts, land_comments, slot_views, track_changes_stream
+from corvid.plans.pages import forum_post_comments, forum_post_details
+from corvid.plans.sentiment import forum_slot_metrics
+from corvid.streaming import landing
+from corvid.streaming.jobs import dedup_posts, slot_views, track_changes_stream
+from corvid.streaming.metrics import stream_slot_metrics
 
 
 def test_dedup_across_restarts(spark, sf0001, tmp_path):
@@ -24,17 +29,61 @@ def test_dedup_across_restarts(spark, sf0001, tmp_path):
     assert again.count() == len(ids)
 
 
+def _keys(posts, comments):
+    return {tuple(r) for table in (posts, comments) for r in table.select("checked_at", "keyword_key").collect()}
+
+
 def test_landing_is_idempotent(spark, sf0001, tmp_path):
     out = str(tmp_path / "land")
-    first = land_comments(spark, sf0001, out)
-    n = first.count()
-    keys = first.select("page_id", "comment_no").distinct().count()
-    assert n == keys > 0
-    second = land_comments(spark, sf0001, out)
-    assert second.count() == n
-    audit = spark.read.parquet(f"{out}/audit")
-    assert audit.count() == audit.select("checked_at", "keywords_str").distinct().count()
-    assert audit.count() == first.select("checked_at", "keyword_key").distinct().count()
+    for _ in range(2):
+        posts, comments = landing.land_posts(spark, sf0001, out)
+        want = forum_post_details(spark, sf0001).select("page_id", "title", "view", "comment_count")
+        assert sorted(posts.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+        want = forum_post_comments(spark, sf0001)
+        assert sorted(comments.select(*want.columns).collect(), key=str) == sorted(want.collect(), key=str)
+    audit = spark.read.parquet(f"{out}/audit").select("checked_at", "keywords_str").collect()
+    assert len(audit) == len(set(audit)) and set(map(tuple, audit)) == _keys(posts, comments)
+
+
+def test_batch_stopped_between_its_writes_lands_once(spark, sf0001, tmp_path, monkeypatch):
+    out, write, calls = str(tmp_path / "land"), landing.sink_partitioned, []
+
+    def stops(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:  # posts are written, comments aren't
+            raise OSError("stopped for the test")
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(landing, "sink_partitioned", stops)
+    with pytest.raises(Exception, match="stopped for the test"):
+        landing.land_posts(spark, sf0001, out)
+    assert landing._landed(spark, out, "posts", landing.POSTS).count() == 0
+    posts, comments = landing.land_posts(spark, sf0001, out)
+    assert posts.count() == posts.select("page_id").distinct().count() == forum_post_details(spark, sf0001).count()
+    assert comments.count() == forum_post_comments(spark, sf0001).count()
+
+
+def test_no_pages_land_nothing(spark, sf0001, tmp_path):
+    folder = str(tmp_path / "pages")
+    read_table(spark, sf0001, "fetched_pages").limit(0).write.parquet(folder)
+    posts, comments = landing.land_posts(spark, sf0001, str(tmp_path / "land"), folder=folder)
+    assert posts.count() == comments.count() == 0
+
+
+def test_slot_metrics_equal_the_batch_job_in_any_order(spark, sf0001, tmp_path):
+    """Half of each table at a time: replies come before their pages, and after them."""
+    names = {"forum_observations": "checked_at", "fetched_pages": "page_id", "classifier_replies": "page_id"}
+    folders, out = {name: str(tmp_path / name) for name in names}, str(tmp_path / "run")
+    for part in (0, 1):
+        for name, column in names.items():
+            half = F.pmod(F.xxhash64(F.lit(name), column), F.lit(2)) == part
+            read_table(spark, sf0001, name).filter(half).coalesce(1).write.mode("append").parquet(folders[name])
+        got = stream_slot_metrics(spark, sf0001, out, folders=folders)
+    want = sorted(map(tuple, forum_slot_metrics(spark, sf0001).select(*got.columns).collect()))
+    assert sum(row[3] for row in want) > 0
+    for _ in range(2):  # a restart without new rows changes nothing
+        assert sorted(map(tuple, got.collect())) == want
+        got = stream_slot_metrics(spark, sf0001, out, folders=folders)
 
 
 def test_late_polls_count_in_their_slots(spark, sf0001, tmp_path):
@@ -58,10 +107,9 @@ def test_late_pages_get_audit_rows(spark, sf0001, tmp_path):
     folder, out = str(tmp_path / "pages"), str(tmp_path / "land")
     for half in (~(F.col("fetched_at") < cut), F.col("fetched_at") < cut):
         pages.filter(half).coalesce(1).write.mode("append").parquet(folder)
-        landed = land_comments(spark, sf0001, out, folder=folder)
-    audit = spark.read.parquet(f"{out}/audit")
-    keys = landed.select("checked_at", "keyword_key").distinct()
-    assert audit.count() == keys.count() == audit.join(keys.withColumnRenamed("keyword_key", "keywords_str"), ["checked_at", "keywords_str"]).count()
+        landed = landing.land_posts(spark, sf0001, out, folder=folder)
+    audit = [tuple(r) for r in spark.read.parquet(f"{out}/audit").select("checked_at", "keywords_str").collect()]
+    assert len(audit) == len(set(audit)) and set(audit) == _keys(*landed)
 
 
 def test_skipped_observation_does_not_move_the_mark(spark, sf0001, tmp_path):
