@@ -98,15 +98,70 @@ def remove_group_stopwords(tokens: DataFrame, stops: DataFrame, group: str, name
     return tokens.join(stops.select(group, name).distinct(), [group, name], "left_anti")
 
 
+def lexicon_tokens(text: str) -> Column:
+    """What is left between blanks once all but Hangul, ASCII letters and digits is blanked."""
+    return F.filter(F.split(F.regexp_replace(F.col(text), NOT_LEXICON_CHAR, " "), " "), lambda token: token != "")
+
+
 def lexicon_term_count(texts: DataFrame, text: str, lexicon: DataFrame, name: str = "keyword") -> DataFrame:
     """Count tokens equal to a lexicon entry after blanking all but Hangul, ASCII letters and digits."""
-    cleaned = F.regexp_replace(F.col(text), NOT_LEXICON_CHAR, " ")
-    toks = texts.select(F.explode(F.filter(F.split(cleaned, " "), lambda t: t != "")).alias(name))
+    toks = explode_tokens(texts, lexicon_tokens(text), [], name)
     return toks.join(lexicon.select(name).distinct(), name, "inner").groupBy(name).agg(
         F.count(F.lit(1)).alias("n")
     )
 
 
+def cut_token(size: int, spans: dict[int, list[int]], tails: set[int]) -> list[tuple[int, int]]:
+    """Cut a token into words, with at most one ending after them; start and end of each word.
+
+    ``spans`` has, for each start, the ends of the words that fit there, and ``tails`` the
+    places from which the rest is an ending. The fewest words win, then the longest first
+    one, then the longest second one. Without a cut that leaves nothing over, there are none.
+    """
+    fewest: dict[int, int] = {place: 0 for place in (*tails, size) if place}
+    chosen: dict[int, int] = {}
+    for start in sorted(spans, reverse=True):
+        ends = [end for end in spans[start] if end in fewest]
+        if ends and start not in fewest:
+            chosen[start] = min(ends, key=lambda end: (fewest[end], -end))
+            fewest[start] = fewest[chosen[start]] + 1
+    words, at = [], 0
+    while at in chosen:
+        words.append((at, chosen[at]))
+        at = chosen[at]
+    return words
+
+
+@F.udf(T.ArrayType(T.StringType()))
+def _words_in(token, spans, endings):
+    ends: dict[int, list[int]] = {}
+    for start, size in spans:
+        ends.setdefault(start, []).append(start + size)
+    tails = {len(token) - len(ending) for ending in endings if token.endswith(ending)}
+    return [token[start:end] for start, end in cut_token(len(token), ends, tails)]
+
+
+def inflected_term_count(texts: DataFrame, text: str, lexicon: DataFrame, endings: list[str], name: str = "keyword") -> DataFrame:
+    """Count lexicon entries within tokens: joined to each other, and with one of ``endings`` after them.
+
+    Tokens are those of ``lexicon_term_count``. Each distinct token is looked at once. Its
+    parts, no longer than the longest entry, are joined with the lexicon, so a lexicon may
+    have any size; a token is then cut into the entries found (see ``cut_token``).
+    """
+    ship_package(texts.sparkSession)
+    words = lexicon.select(name).filter(F.length(name) > 0).distinct()
+    longest = words.agg(F.max(F.length(name))).first()[0]
+    if longest is None:
+        return words.withColumn("n", F.lit(0).cast("long"))
+    tokens = count_terms(explode_tokens(texts, lexicon_tokens(text), []), []).withColumnRenamed("word", "token")
+    start = F.explode(F.sequence(F.lit(0), F.length("token") - 1)).alias("start")
+    size = F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("token") - F.col("start")))).alias("size")
+    parts = tokens.select("token", "n", start).select("*", size).withColumn(name, F.substr("token", F.col("start") + 1, "size"))
+    spans = parts.join(words, name).groupBy("token", "n").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    cut = spans.filter(F.array_min("spans.start") == 0).select("n", F.explode(_words_in("token", "spans", F.lit(endings))).alias(name))
+    return cut.groupBy(name).agg(F.sum("n").alias("n"))
+
+
 @F.pandas_udf(T.StringType())
 def porter_stem(words: pd.Series) -> pd.Series:
     """Arrow-batched Porter stemmer over a column of distinct words."""

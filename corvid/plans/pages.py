@@ -18,13 +18,14 @@ from corvid.functions.columns import (
     try_cast,
 )
 from corvid.operators.html import extract_listing, extract_posts, extract_reviews, extract_tables
+from corvid.operators.nearest import nearest_names
 from corvid.operators.sequence import carry_last
 from corvid.operators import text as tx
-from corvid.operators.text import lexicon_term_count
-from corvid.operators.windows import latest_per_key
+from corvid.operators.text import inflected_term_count, lexicon_term_count
+from corvid.operators.windows import first_n_mean, latest_per_key
 from corvid.plans.common import load
-from corvid.session import run_dir, ship_package
-from corvid.sources.sinks import sink_json, sink_parquet
+from corvid.session import checkpoint_root, run_dir, ship_package
+from corvid.sources.sinks import export_csv, sink_json, sink_parquet
 
 # Page layouts of the monitored sites.
 FORUM_ROOT = "https://forum.example.net"
@@ -33,6 +34,8 @@ REVIEW_URL = r"^https://reviews\.example\.com/teacher/([0-9]+)\?page=([0-9]+)$"
 GDP_URL = "https://wiki.example.org/wiki/List_of_countries_by_GDP_(nominal)"
 REGION_URL = "https://wiki.example.org/wiki/List_of_countries_and_territories_by_the_United_Nations_geoscheme"
 WORLD_ROW = "World"
+#: Korean particles that may follow a noun without a space.
+PARTICLES = "이 가 은 는 을 를 의 에 에서 에게 와 과 도 만 로 으로 까지 부터 보다 에서는 에도".split()
 
 
 def good_fetch() -> F.Column:
@@ -101,15 +104,26 @@ def forum_related_links(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def keyword_mentions(spark: SparkSession, root: str) -> DataFrame:
-    """How often each tracked keyword appears as a token in post titles, bodies and comments."""
+def keyword_texts(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Titles, bodies and comments of all post pages as ``text``, and the distinct tracked keywords."""
     pages, sets = load(spark, root, "fetched_pages", "keyword_sets")
     parsed = parsed_posts(spark, pages)
     own = F.concat(F.array("title", "content"), F.coalesce("comments.content", F.array().cast("array<string>")))
     texts = parsed.select(F.explode(own).alias("text")).filter(F.col("text").isNotNull())
     lexicon = sets.select(F.explode("keywords").alias("keyword")).select(F.trim("keyword").alias("keyword"))
-    lexicon = lexicon.filter(F.col("keyword").isNotNull())
-    return lexicon_term_count(texts, "text", lexicon.distinct())
+    return texts, lexicon.filter(F.col("keyword").isNotNull()).distinct()
+
+
+def keyword_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """How often each tracked keyword appears as a token in post titles, bodies and comments."""
+    texts, lexicon = keyword_texts(spark, root)
+    return lexicon_term_count(texts, "text", lexicon)
+
+
+def keyword_inflected_mentions(spark: SparkSession, root: str) -> DataFrame:
+    """Mentions of each tracked keyword, also where a Korean particle follows or keywords are joined."""
+    texts, lexicon = keyword_texts(spark, root)
+    return inflected_term_count(texts, "text", lexicon, PARTICLES)
 
 
 def review_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -137,6 +151,15 @@ def review_rows(spark: SparkSession, root: str) -> DataFrame:
     return latest.join(subjects, "teacher_id", "left").select("teacher_id", "no", "subject", "text", "review_date")
 
 
+def review_csv_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reviews as Parquet, export that table as CSV with a header, and return what the export holds."""
+    out = run_dir(spark, "review_csv_export")
+    reviews = review_rows(spark, root).select(
+        "teacher_id", F.col("subject").alias("teacher_name"), "no", "text", F.col("review_date").alias("date")
+    )
+    return export_csv(sink_parquet(reviews, f"{out}/parquet"), f"{out}/csv")
+
+
 def listing_observations(spark: SparkSession, pages: DataFrame, days: int = 14) -> DataFrame:
     """Search-listing pages to observations: url, post id, created time, views, comment count.
 
@@ -235,11 +258,7 @@ def indicator_etl_html(spark: SparkSession, root: str) -> DataFrame:
 def gdp_first_n_mean(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
     """Per continent, the mean GDP of exactly the first n countries in page order."""
     table = gdp_table(spark, load(spark, root, "fetched_pages"))
-    w = Window.partitionBy("continent").orderBy("row_no")
-    first = table.filter(F.col("continent").isNotNull()).withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n)
-    return first.groupBy("continent").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.round(F.avg("gdp_a"), 2).alias("mean_gdp")
-    )
+    return first_n_mean(table, "continent", "gdp_a", ["row_no"], n).withColumnRenamed("mean_value", "mean_gdp")
 
 
 def country_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -254,6 +273,12 @@ def country_name_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def country_name_counterparts(spark: SparkSession, root: str) -> DataFrame:
+    """Each unmatched country name with the most similar unmatched name of the other table."""
+    checkpoint_root(spark)
+    return nearest_names(country_name_reconciliation(spark, root).checkpoint())
+
+
 # --- snapshots and write-back ---------------------------------------------------
 
 

@@ -6,6 +6,8 @@ write and cuts the lineage, so later steps never recompute the upstream plan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -82,6 +84,23 @@ def sink_csv(df: DataFrame, path: str, mode: str = "overwrite", sep: str = ",",
     df.write.mode(mode).option("sep", sep).option("header", str(header).lower()).csv(path)
 
 
+def export_csv(table: DataFrame, path: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Export a table as UTF-8 CSV files that each begin with the column names; return the read-back.
+
+    Values come back as they were: quotes are doubled, backslashes mean nothing, and NULL
+    (nothing between the commas) differs from the empty text (two quotes). A text may hold
+    line breaks, so one task reads a file; that is why files are limited in rows.
+    """
+    options = {
+        "header": "true", "encoding": "UTF-8", "quote": '"', "escape": '"',
+        "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    }
+    table.write.options(**options, nullValue="", emptyValue='""', maxRecordsPerFile=rows_per_file).csv(path)
+    # The reader puts this value where nothing stands; drawn after the texts were written, it is none of them.
+    nothing = uuid.uuid4().hex
+    return table.sparkSession.read.schema(table.schema).options(**options, nullValue=nothing, emptyValue="", multiLine="true").csv(path)
+
+
 def sink_audit(
     written: DataFrame,
     path: str,

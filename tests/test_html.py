@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from corvid.operators.html import listing_fields, parse_html, post_fields, review_fields, table_grid
+from corvid.operators.html import extract_posts, listing_fields, parse_html, post_fields, review_fields, table_grid
 from corvid.plans import pages as P
 
 # Made-up forum page for the test: unclosed span, a blocked comment, an edited
