@@ -29,9 +29,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-duplicates.
+
+    Rows are told apart by a number of their own, so null and repeated ids don't matter:
+    each different text stays once, also where it shares its id with a copy of another.
+    """
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates")
+    groups = near_duplicate_groups(numbered, id_column="_row")
+    return numbered.join(groups.where("not kept").select("_row"), "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
