@@ -16,9 +16,9 @@ chance is counted in vain, so results are exact.
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +41,8 @@ FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 27
 COUNTED_WORDS = 300_000
 #: Frequent words of one slice of the corpus that are counted at once.
 SLICE_WORDS = 1 << 19
-_ENDS = re.compile(rb"[.,;:!?\n-\r]")
+_ENDS = b".,;:!?\n\x0b\x0c\r"
+_AS_SPACE, _AS_STOP = (bytes.maketrans(_ENDS, one * len(_ENDS)) for one in (b" ", b"."))
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -58,8 +59,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, Counter] = {}
     for rows in batches:
         for text, lang in zip(rows.column("text").to_pylist(), rows.column("lang").to_pylist()):
-            counts.setdefault(lang, Counter()).update(_ENDS.sub(b" ", _lower(text)).split())
-            if len(counts[lang]) > COUNTED_WORDS:
+            counts.setdefault(lang, Counter()).update(_lower(text).translate(_AS_SPACE).split())
+            if len(counts[lang]) * len(counts) > COUNTED_WORDS:
                 yield batch(lang)
         while len(counts) > 1000:
             yield batch(next(iter(counts)))
@@ -67,14 +68,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch(lang)
 
 
-def word_code(lang: str, word: bytes) -> int:
-    """The number of a word of a language; zero stands for the end of a run."""
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8, key=hashlib.md5(lang.encode()).digest()).digest(), "little", signed=True) or 1
+def word_coder(lang: str) -> Callable[[bytes], int]:
+    """Gives the words of a language their numbers; zero stands for the end of a run."""
+    key = hashlib.md5(lang.encode()).digest()
+    return lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8, key=key).digest(), "little", signed=True) or 1
 
 
 def _coded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in batches:
-        codes = [word_code(lang, word.encode()) for lang, word in zip(rows.column("lang").to_pylist(), rows.column("word").to_pylist())]
+        coder = lru_cache(1000)(word_coder)
+        codes = [coder(lang)(word.encode()) for lang, word in zip(rows.column("lang").to_pylist(), rows.column("word").to_pylist())]
         yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(codes, pa.int64())], [*rows.schema.names, "code"])
 
 
@@ -82,13 +85,14 @@ class _Codes(dict):
     """Numbers of the words of one language; zero for those that a filter doesn't hold."""
 
     def __init__(self, lang: str, frequent: np.ndarray) -> None:
-        self.lang, self.frequent = lang, frequent
+        self.code, self.bits = word_coder(lang), memoryview(frequent.view(np.uint8))
+        self.slots = len(self.bits) * 8 - 1
         self[b"."] = 0
 
     def __missing__(self, word: bytes) -> int:
-        code = word_code(self.lang, word)
-        code = code if holds(self.frequent, np.array([code], np.int64).view(np.uint64))[0] else 0
-        self[word] = code
+        code = self.code(word)
+        slot = code & self.slots
+        self[word] = code = code if self.bits[slot >> 3] >> (slot & 7) & 1 else 0
         return code
 
 
@@ -97,15 +101,16 @@ def _runs(frequent: np.ndarray):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, _Codes] = {}
-        for rows in batches:
-            found = []
-            for text, lang in zip(rows.column("text").to_pylist(), rows.column("lang").to_pylist()):
-                if sum(map(len, known.values())) > COUNTED_WORDS:
-                    known.clear()
-                codes = known.get(lang) or known.setdefault(lang, _Codes(lang, frequent))
-                codes = np.fromiter(map(codes.__getitem__, _ENDS.sub(b" . ", _lower(text)).split()), np.int64)
-                found.append(codes[(codes != 0) | np.append(codes[1:] != 0, False)])
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["codes"])
+        for batch in batches:
+            for at in range(0, batch.num_rows, 512):
+                rows, found = batch.slice(at, 512), []
+                for text, lang in zip(rows.column("text").to_pylist(), rows.column("lang").to_pylist()):
+                    if sum(map(len, known.values())) > COUNTED_WORDS:
+                        known.clear()
+                    codes = known.get(lang) or known.setdefault(lang, _Codes(lang, frequent))
+                    codes = np.fromiter(map(codes.__getitem__, _lower(text).translate(_AS_STOP).replace(b".", b" . ").split()), np.int64)
+                    found.append(codes[(codes != 0) | np.append(codes[1:] != 0, False)])
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int64()))], ["codes"])
 
     return run
 
@@ -126,48 +131,74 @@ def holds(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
-def _slots(size: int):
-    """The word of the filter, and the bit in it, for each phrase."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            phrases = rows.column("codes")
-            flat, lengths = phrases.flatten().to_numpy(), np.diff(phrases.offsets.to_numpy())
-            keys, starts = np.zeros(len(lengths), np.uint64), np.cumsum(lengths) - lengths
-            for length in np.unique(lengths).tolist():
-                keys[lengths == length] = phrase_keys(flat, length)[starts[lengths == length]]
-            slots = (keys & np.uint64(size - 1)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(slots >> 6), pa.array(np.int64(1) << (slots & 63))], ["at", "bit"])
-
-    return run
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The key of each phrase."""
+    for rows in batches:
+        phrases = rows.column("codes")
+        flat, lengths = phrases.flatten().to_numpy(), np.diff(phrases.offsets.to_numpy())
+        keys, starts = np.zeros(len(lengths), np.uint64), np.cumsum(lengths) - lengths
+        for length in np.unique(lengths).tolist():
+            keys[lengths == length] = phrase_keys(flat, length)[starts[lengths == length]]
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["key"])
 
 
-def key_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit filter that holds the phrases (``codes``) of a table. Its size is bounded, so a full one only saves less."""
-    size = 1 << 16
-    count = phrases.count()
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit filter that holds the column ``key`` of a table. Its size is bounded, so a full one only saves less."""
+    size, count = 1 << 16, keys.count()
     while size < min(MOST_FILTER_BITS, FILTER_BITS * count):
         size *= 2
+    slots = keys.select(F.col("key").bitwiseAND(F.lit(size - 1)).alias("slot"))
+    bit = F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")
+    found = slots.groupBy(F.shiftright("slot", 6).alias("at")).agg(bit).toArrow()
     bits = np.zeros(size // 64, np.uint64)
-    found = phrases.select("codes").mapInArrow(_slots(size), "at long, bit long").groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
     bits[found.column("at").to_numpy()] = found.column("bits").to_numpy().view(np.uint64)
     return bits
 
 
-def _phrases(sizes: range, begins: np.ndarray | None, wanted: np.ndarray | None):
-    """Counts of phrases whose beginning (all but the last word) or whose whole a filter holds.
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """Runs of many texts as one array, with a gap between texts."""
+    gap, waiting, held = np.zeros(MOST_WORDS, np.int64), [], 0
+    for rows in batches:
+        for codes in rows.column("codes"):
+            own = codes.values.to_numpy()
+            waiting += [gap, own]
+            held += len(own)
+            if held > SLICE_WORDS:
+                yield np.concatenate([*waiting, gap])
+                waiting, held = [], 0
+    if waiting:
+        yield np.concatenate([*waiting, gap])
+
+
+def _places(codes: np.ndarray, size: int) -> np.ndarray:
+    """Where so many words follow each other in one run."""
+    before = np.concatenate([[0], np.cumsum(codes == 0)])
+    return np.flatnonzero(before[size:] == before[:-size])
+
+
+def _grown(size: int, begins: np.ndarray):
+    """Counts, by key only, of the phrases whose beginning (all but the last word) a filter holds."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for codes in _slices(batches):
+            places = _places(codes, size)
+            places = places[holds(begins, phrase_keys(codes, size - 1)[places])]
+            keys, counts = np.unique(phrase_keys(codes, size)[places].view(np.int64), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], ["key", "n"])
+
+    return run
+
+
+def _phrases(sizes: range, wanted: np.ndarray):
+    """Counts of the phrases that a filter holds.
 
     ``before`` and ``after`` tell the neighbour that all occurrences share; zero if there is none.
     """
 
     def counted(codes: np.ndarray, size: int) -> pa.RecordBatch | None:
-        inside = np.concatenate([[0], np.cumsum(codes == 0)])
-        places = np.flatnonzero(inside[size:] == inside[:-size])
-        if begins is not None:
-            places = places[holds(begins, phrase_keys(codes, size - 1)[places])]
+        places = _places(codes, size)
         keys = phrase_keys(codes, size)[places]
-        if wanted is not None:
-            places, keys = places[chosen := holds(wanted, keys)], keys[chosen]
+        places, keys = places[chosen := holds(wanted, keys)], keys[chosen]
         if not len(keys):
             return None
         order = np.argsort(keys, kind="stable")
@@ -182,26 +213,15 @@ def _phrases(sizes: range, begins: np.ndarray | None, wanted: np.ndarray | None)
         return pa.RecordBatch.from_arrays([lists, pa.array(np.diff(np.append(first, len(keys)))), *around], ["codes", "n", "before", "after"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gap = np.zeros(MOST_WORDS, np.int64)
-        for rows in batches:
-            waiting, held = [gap], 0
-            for at in range(rows.num_rows + 1):
-                if at == rows.num_rows or held > SLICE_WORDS:
-                    codes = np.concatenate(waiting)
-                    yield from filter(None, (counted(codes, size) for size in sizes))
-                    waiting, held = [gap], 0
-                if at < rows.num_rows:
-                    own = rows.column("codes")[at].values.to_numpy()
-                    waiting += [own, gap]
-                    held += len(own)
+        for codes in _slices(batches):
+            yield from filter(None, (counted(codes, size) for size in sizes))
 
     return run
 
 
-def _frequent(runs: DataFrame, least: int, sizes: range, begins: DataFrame | None = None, wanted: DataFrame | None = None) -> DataFrame:
-    """Phrases found ``least`` times or more. ``lone`` is false if a longer one is as frequent."""
-    filters = [None if x is None else key_filter(x) for x in (begins, wanted)]
-    found = runs.mapInArrow(_phrases(sizes, *filters), "codes array<long>, n long, before long, after long")
+def _frequent(runs: DataFrame, least: int, sizes: range, wanted: DataFrame) -> DataFrame:
+    """Phrases with a key in ``wanted`` that occur ``least`` times or more. ``lone`` is false if a longer one is as frequent."""
+    found = runs.mapInArrow(_phrases(sizes, key_filter(wanted)), "codes array<long>, n long, before long, after long")
     sides = [f(name).alias(f"{f.__name__}_{name}") for name in ("before", "after") for f in (F.min, F.max)]
     always = [(F.col(f"min_{name}") == F.col(f"max_{name}")) & (F.col(f"min_{name}") != 0) for name in ("before", "after")]
     counts = found.groupBy("codes").agg(F.sum("n").alias("n"), *sides).where(F.col("n") >= least)
@@ -209,6 +229,17 @@ def _frequent(runs: DataFrame, least: int, sizes: range, begins: DataFrame | Non
     return stored(counts.select("codes", "n", lone.alias("lone")), "collocations")
 
 
+def _longer(runs: DataFrame, least: int, size: int, begins: DataFrame) -> DataFrame:
+    """Frequent phrases of ``size`` words that begin with those of ``begins``.
+
+    Most phrases are rare, so a first pass counts no more than their keys. The second
+    counts the phrases themselves, but only where a key is frequent.
+    """
+    keys = runs.mapInArrow(_grown(size, key_filter(begins.mapInArrow(_keys, "key long"))), "key long, n long")
+    frequent = stored(keys.groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least).select("key"), "collocations")
+    return _frequent(runs, least, range(size, size + 1), frequent)
+
+
 def _scored(phrases: DataFrame, counts: DataFrame, words: DataFrame) -> DataFrame:
     """Phrases with their language and weakest cut: ``l``, ``r`` and ``score``."""
     whole = lambda name: F.col(name).cast("decimal(15,0)")
@@ -243,7 +274,7 @@ def collocations(
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     coded = counted.where(F.col("n") >= least).join(totals, "lang").mapInArrow(_coded, "lang string, word string, n long, total long, code long")
     words = stored(coded.withColumn("codes", F.array("code")), "collocations")
-    runs = stored(texts.mapInArrow(_runs(key_filter(words)), "codes array<long>").where("size(codes) > 1"), "collocations")
+    runs = stored(texts.mapInArrow(_runs(key_filter(words.withColumnRenamed("code", "key"))), "codes array<long>").where("size(codes) > 1"), "collocations")
     counts, scored = words.select("codes", "n"), None
     bound, above = F.expr("(1000 * cast(total as decimal(15,0))) div n"), F.lit(None).cast("long")
     ungrown = words.withColumn("bound", bound)
@@ -257,7 +288,7 @@ def collocations(
         for size in range(2, MOST_WORDS + 1):
             if begins.isEmpty():
                 break
-            begins = _frequent(runs, least, range(size, size + 1), begins=begins)
+            begins = _longer(runs, least, size, begins.select("codes"))
             grown.append(begins)
         if not grown:
             continue
@@ -267,7 +298,7 @@ def collocations(
         counts = counts.union(phrases.select("codes", "n"))
         ends = phrases.where("lone").select(F.explode(F.transform(F.sequence(F.lit(1), F.size("codes") - 1), lambda k: F.slice("codes", k + 1, MOST_WORDS))).alias("codes"))
         missing = stored(ends.distinct().join(counts, "codes", "left_anti"), "collocations")
-        counts = stored(counts.union(_frequent(runs, least, range(2, MOST_WORDS), wanted=missing).select("codes", "n")).distinct(), "collocations")
+        counts = stored(counts.union(_frequent(runs, least, range(2, MOST_WORDS), missing.mapInArrow(_keys, "key long")).select("codes", "n")).distinct(), "collocations")
         found = stored(_scored(phrases, counts, words), "collocations")
         scored = found if scored is None else scored.union(found).distinct()  # a filter may have let a later word through
         ungrown = ungrown.drop("needed")
