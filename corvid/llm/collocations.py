@@ -38,9 +38,9 @@ BOUNDS = (100_000, 0)
 #: Bits of a filter for each key that it holds, and at most.
 FILTER_BITS, MOST_FILTER_BITS = 16, 1 << 27
 #: Distinct words that a task counts before it passes them on; words whose numbers it remembers.
-COUNTED_WORDS = 300_000
+COUNTED_WORDS = 150_000
 #: Frequent words of one slice of the corpus that are counted at once.
-SLICE_WORDS = 1 << 19
+SLICE_WORDS = 1 << 17
 _ENDS = b".,;:!?\n\x0b\x0c\r"
 _AS_SPACE, _AS_STOP = (bytes.maketrans(_ENDS, one * len(_ENDS)) for one in (b" ", b"."))
 _TIMES = np.uint64(0xD6E8FEB86659FD93)
