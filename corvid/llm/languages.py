@@ -23,6 +23,8 @@ from corvid.sources.tables import read_table
 SLOTS = 1 << 15
 #: Labelled documents, all languages together, on which the weights are fitted.
 SAMPLE_ROWS = 3000
+#: Labels that are learnt, the most frequent first; each takes half a megabyte of weights.
+MAX_LANGUAGES = 1000
 UNKNOWN = "und"
 
 
@@ -118,15 +120,17 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
     """Fit on a table with ``text`` and ``label``; rows where either is null teach nothing.
 
     Each language gives up to about its equal share of ``sample_rows``, chosen by a hash
-    of the text. Without usable rows, the model calls every text unknown.
+    of the text. Of more than ``max_languages`` labels, the most frequent are learnt (ties:
+    the first in order). Repeated rows count each time. Without usable rows, the model calls
+    every text unknown.
     """
     ship_package(labelled.sparkSession)
     rows = labelled.select("text", "label").where("text is not null and label is not null")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1000).collect()}
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().orderBy(F.desc("count"), "label").limit(max_languages).collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.ones(SLOTS), np.zeros((SLOTS + 1, 0)))
