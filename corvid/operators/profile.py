@@ -6,12 +6,16 @@ unpivoted long form), never a loop of per-column jobs.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.operators.sequence import exact_percentiles
+from corvid.session import ship_package
 
 
 def profile_columns(df: DataFrame) -> DataFrame:
@@ -121,6 +125,82 @@ def corr_matrix(df: DataFrame, cols: list[str]) -> DataFrame:
     return one.select(F.explode(F.array(*entries)).alias("e")).select("e.col_a", "e.col_b", "e.corr")
 
 
+PAIR_SUMS = ["n", "x", "y", "xx", "yy", "xy", "odd"]
+PAIR_ENDS = ["x_low", "y_low", "x_high", "y_high"]
+
+
+def _pair_sums(centre: list[float]):
+    """Per task, one row for each pair of columns: sums over the rows that have both values.
+
+    Values count from ``centre``, which keeps the squares small. ``odd`` counts values
+    that aren't finite.
+    """
+    k = len(centre)
+    a, b = np.triu_indices(k)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((5, k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            given = np.column_stack([c.is_valid().to_numpy(zero_copy_only=False) for c in batch.columns])
+            x = np.column_stack([c.fill_null(0).to_numpy(zero_copy_only=False) for c in batch.columns])
+            odd = given & ~np.isfinite(x)
+            x = np.where(given & ~odd, x - centre, 0)
+            both = given.astype(float)
+            sums += [both.T @ both, x.T @ both, (x * x).T @ both, x.T @ x, odd.T @ both]
+            for value, ends, pick in ((np.inf, low, np.minimum), (-np.inf, high, np.maximum)):
+                held = np.where(given, x, value)
+                whole = pick.reduce(held, 0)
+                for j in range(k):
+                    there = given[:, j]
+                    ends[:, j] = pick(ends[:, j], whole if there.all() else pick.reduce(held[there], 0, initial=value))
+        n, x, xx, xy, odd = sums
+        columns = [n[a, b], x[a, b], x[b, a], xx[a, b], xx[b, a], xy[a, b], odd[a, b] + odd[b, a],
+                   low[a, b], low[b, a], high[a, b], high[b, a]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in (a, b, *columns)], ["a", "b", *PAIR_SUMS, *PAIR_ENDS])
+
+    return run
+
+
+def corr_matrix_wide(df: DataFrame, cols: list[str]) -> DataFrame:
+    """The same result as ``corr_matrix`` for dozens or hundreds of columns.
+
+    One scan: each task adds up matrix products of its rows, and only one row for each
+    pair of columns and task is shuffled. Two columns with a value that isn't finite have NaN.
+    """
+    ship_package(df.sparkSession)
+    names = [f"c{i}" for i in range(len(cols))]
+    typed = df.select(*[F.col(c).cast("double").alias(n) for c, n in zip(cols, names)])
+    start = typed.limit(1000).agg(*[F.min(F.when(F.abs(n) < float("inf"), F.col(n))).alias(n) for n in names]).first()
+    centre = [start[n] or 0.0 for n in names]
+    schema = "a long, b long, " + ", ".join(f"{c} double" for c in (*PAIR_SUMS, *PAIR_ENDS))
+    sums = typed.mapInArrow(_pair_sums(centre), schema).groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in PAIR_SUMS],
+        *[(F.min if c.endswith("low") else F.max)(c).alias(c) for c in PAIR_ENDS],
+    )
+
+    def spread(square: str, total: str):
+        return F.sqrt(F.greatest(F.col(square) - F.col(total) * (F.col(total) / F.col("n")), F.lit(0.0)))
+
+    shared = F.col("xy") - F.col("x") * (F.col("y") / F.col("n"))
+    corr = (
+        F.when(F.col("n") < 2, None)
+        .when(F.col("odd") > 0, F.when(F.col("a") == F.col("b"), 1.0).otherwise(float("nan")))
+        .when((F.col("x_low") == F.col("x_high")) | (F.col("y_low") == F.col("y_high")), None)
+        .when(F.col("a") == F.col("b"), 1.0)
+        .otherwise(F.try_divide(shared, spread("xx", "x") * spread("yy", "y")))
+    )
+    k = len(cols)
+    grid = df.sparkSession.range(k * k).select(F.floor(F.col("id") / k).alias("i"), (F.col("id") % k).alias("j"))
+    same = (F.least("i", "j") == F.col("a")) & (F.greatest("i", "j") == F.col("b"))
+    labels = F.array(*[F.lit(c) for c in cols])
+    return grid.join(sums.select("a", "b", corr.alias("corr")), same, "left").select(
+        F.get(labels, F.col("i").cast("int")).alias("col_a"), F.get(labels, F.col("j").cast("int")).alias("col_b"), "corr"
+    )
+
+
 def corr_with_target(df: DataFrame, target: str, cols: list[str]) -> DataFrame:
     """Correlation of each column with ``target``, ranked by absolute value (NULL last)."""
     typed = df.select(*[F.col(c).cast("double").alias(c) for c in [target, *cols]])

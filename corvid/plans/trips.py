@@ -115,6 +115,24 @@ def corr_with_target(spark: SparkSession, root: str) -> DataFrame:
     return profile.corr_with_target(load(spark, root, "trip_records"), "total_amount", others)
 
 
+def factor_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """How far each amount of a trip goes with its pickup hour, weekday and way of payment.
+
+    A factor is 1 for the trips it names and 0 for others (``hour_17``, ``weekday_0`` for
+    Monday, ``payment_1``), so its correlation tells whether those trips have higher values.
+    """
+    picked, paid = F.col("tpep_pickup_datetime"), F.col("payment_type")
+    factors = {f"hour_{h}": F.hour(picked) == h for h in range(24)}
+    factors |= {f"weekday_{d}": F.weekday(picked) == d for d in range(7)}
+    factors |= {f"payment_{p}": paid == p for p in range(5)}
+    marked = load(spark, root, "trip_records").select(*NUMERIC, *[c.cast("int").alias(n) for n, c in factors.items()])
+    return (
+        profile.corr_matrix_wide(marked, marked.columns)
+        .filter(F.col("col_a").isin(NUMERIC) & ~F.col("col_b").isin(NUMERIC))
+        .select(F.col("col_a").alias("measure"), F.col("col_b").alias("factor"), "corr")
+    )
+
+
 def value_counts(spark: SparkSession, root: str) -> DataFrame:
     return profile.value_counts(load(spark, root, "trip_records"), "payment_type")
 

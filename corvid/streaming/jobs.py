@@ -12,6 +12,9 @@ restart resumes after the last committed batch:
 
 from __future__ import annotations
 
+import uuid
+from datetime import timedelta
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from corvid.operators.quality import validate_observations
 from corvid.operators.sequence import assign_ids
 from corvid.operators.tracking import FOLD_SCHEMA, ORDER, STATE_SCHEMA, apply_observation
 from corvid.operators.windows import latest_per_key
-from corvid.session import ship_package
+from corvid.session import checkpoint_root, ship_package
 from corvid.sources.tables import SCHEMAS, stream_table
 
 
@@ -99,35 +102,45 @@ def slot_views(
 
 UPDATE_SCHEMA = T.StructType([*FOLD_SCHEMA.fields, T.StructField("version", T.LongType())])
 _STORED = [f.name for f in STATE_SCHEMA.fields if f.name != "url"]
-KEPT_SCHEMA = T.StructType(
-    [f for f in STATE_SCHEMA.fields if f.name != "url"]
-    + [T.StructField("last_seen", T.TimestampNTZType()), T.StructField("version", T.LongType())]
-)
+_START = [*_STORED, "last_seen", "version"]
+KEPT_SCHEMA = T.StructType([*[UPDATE_SCHEMA[c] for c in _START], T.StructField("run", T.StringType())])
+
 
+def _url_updates(threshold: int, run: str):
+    """State function: apply one micro-batch of a url's observations to its stored state.
 
-def _url_updates(threshold: int):
-    """State function: apply one micro-batch of a url's observations to its stored state."""
+    A url leaves the state store when the watermark passes the arrival of its last
+    observation, unless this run has updated it: the ``_t_`` columns, from which it starts
+    when it returns, hold what was stored when the run began.
+    """
     names = UPDATE_SCHEMA.names
 
     def rank(row: dict) -> tuple:
         return tuple((row[k] is not None, row[k]) for k in ORDER)
 
     def update(key, batches, state):
+        if state.hasTimedOut:
+            if state.get[-1] == run:
+                state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
+            else:
+                state.remove()
+            return
         rows = []
         for batch in batches:
             plain = {c: batch[c].astype(object).where(batch[c].notna(), None).tolist() for c in batch.columns}
             rows += [dict(zip(plain, values)) for values in zip(*plain.values())]
         if state.exists:
             st = dict(zip(KEPT_SCHEMA.names, state.get))
-            applied, version = st.pop("last_seen"), st.pop("version")
+            applied, version, _ = st.pop("last_seen"), st.pop("version"), st.pop("run")
             st["url"] = key[0]
             st["keywords"] = list(st["keywords"] or [])
         else:
             first = rows[0]
             applied, version, st = None, 0, None
-            if first["_t_id"] is not None:
+            if first["_t_version"] is not None:
+                applied, version = first["_t_last_seen"], int(first["_t_version"])
                 st = {"url": key[0], **{k: first[f"_t_{k}"] for k in _STORED}}
-                st["id"] = int(st["id"])
+                st["id"] = None if st["id"] is None else int(st["id"])
                 st["keywords"] = list(st["keywords"]) if st["keywords"] is not None else []
         before = applied
         for row in sorted(rows, key=rank):
@@ -139,12 +152,22 @@ def _url_updates(threshold: int):
         if st is None:
             return
         version += 1
-        state.update(tuple([*(st[k] for k in _STORED), applied, version]))
+        state.update(tuple([*(st[k] for k in _STORED), applied, version, run]))
+        state.setTimeoutTimestamp(max(rows[0]["arrived_ms"], state.getCurrentWatermarkMs() + 1))
         yield pd.DataFrame([{**st, "last_seen": applied, "version": version}], columns=names)
 
     return update
 
 
+def stored_states(initial: DataFrame, updates: DataFrame) -> DataFrame:
+    """What is known of each url: its latest update, or its row of the tracker table."""
+    latest = latest_per_key(updates, ["url"], ["version"], _START)
+    tracked = initial.join(latest.select("url"), "url", "left_anti").select(
+        "url", *_STORED, F.lit(None).cast("timestamp_ntz").alias("last_seen"), F.lit(0).cast("long").alias("version")
+    )
+    return latest.select(*tracked.columns).unionByName(tracked)
+
+
 def merge_updates(initial: DataFrame, updates: DataFrame, ids_path: str) -> DataFrame:
     """The current state: each url's latest update, tracked urls without updates as
     they were, and ids for new urls above all given before (in url order).
@@ -170,21 +193,24 @@ def merge_updates(initial: DataFrame, updates: DataFrame, ids_path: str) -> Data
 
 def track_changes_stream(
     spark: SparkSession, root: str, out: str, threshold: int, max_files: int | None = None,
-    folder: str | None = None,
+    folder: str | None = None, keep_unseen: timedelta = timedelta(days=14),
 ) -> DataFrame:
     """The change-tracking upsert over observations arriving as a stream.
 
-    Valid observations are joined to the tracker table (a stream-static join that
-    gives each url its starting state) and folded per url with
-    ``applyInPandasWithState``: the state store keeps every url's current state and
+    Valid observations are joined to what was stored of each url when the run began (a
+    stream-static join that gives each url its starting state) and folded per url with
+    ``applyInPandasWithState``: the state store keeps a url's current state and
     the time of its last applied observation, so a micro-batch touches only the urls
     it observes and a late observation (not later than one applied in an earlier
-    batch) is ignored. Updated states are appended to a file sink with a version;
+    batch) is ignored. A url not observed for ``keep_unseen`` (by the clock) leaves the
+    state store in a later run, so the store holds the urls in use; when the url returns,
+    it goes on from its last update. Updated states are appended to a file sink with a version;
     rejected observations go to a quarantine sink. Both sinks are exactly once, and
     a restart resumes from the checkpointed state. Returns the current state merged
     from the tracker table and the latest update per url.
     """
     ship_package(spark)
+    checkpoint_root(spark)
     initial = spark.read.schema(SCHEMAS["tracker_state"]).parquet(f"{root.rstrip('/')}/tracker_state.parquet")
     checked = validate_observations(stream_table(spark, root, "forum_observations", max_files, folder))
     quarantine = (
@@ -192,20 +218,29 @@ def track_changes_stream(
         .option("path", f"{out}/quarantine").option("checkpointLocation", f"{out}/checkpoint_quarantine")
         .outputMode("append")
     )
-    tracked = initial.select(F.col("url").alias("_t_url"), *[F.col(c).alias(f"_t_{c}") for c in _STORED])
-    valid = checked.filter(F.col("reason").isNull()).drop("reason")
+
+    def landed() -> DataFrame:
+        try:
+            return spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates")
+        except AnalysisException:
+            return spark.createDataFrame([], UPDATE_SCHEMA)
+
+    known = stored_states(initial, landed()).checkpoint()
+    tracked = known.select(F.col("url").alias("_t_url"), *[F.col(c).alias(f"_t_{c}") for c in _START])
+    # The watermark follows the clock, not the polls' own times, so no late poll is dropped.
+    valid = (
+        checked.filter(F.col("reason").isNull()).drop("reason").withColumn("arrived", F.current_timestamp())
+        .withWatermark("arrived", f"{int(keep_unseen.total_seconds() * 1000)} milliseconds")
+        .withColumn("arrived_ms", F.unix_millis("arrived"))
+    )
     with_start = valid.join(tracked, F.col("url") == F.col("_t_url"), "left").drop("_t_url")
     updates = (
         with_start.groupBy("url").applyInPandasWithState(
-            _url_updates(threshold), UPDATE_SCHEMA, KEPT_SCHEMA, "append", GroupStateTimeout.NoTimeout
+            _url_updates(threshold, uuid.uuid4().hex), UPDATE_SCHEMA, KEPT_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout
         )
         .writeStream.format("parquet").option("path", f"{out}/updates")
         .option("checkpointLocation", f"{out}/checkpoint_updates").outputMode("append")
     )
     run_stream(quarantine)
     run_stream(updates)
-    try:
-        landed = spark.read.schema(UPDATE_SCHEMA).parquet(f"{out}/updates")
-    except AnalysisException:
-        landed = spark.createDataFrame([], UPDATE_SCHEMA)
-    return merge_updates(initial, landed, f"{out}/ids")
+    return merge_updates(initial, landed(), f"{out}/ids")

@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pytest
+
+from corvid.operators.profile import corr_matrix, corr_matrix_wide
 from corvid.plans import trips
 from corvid.sources.tables import read_table
 
@@ -55,3 +59,47 @@ def test_corr_with_target(spark, sf001):
         g, want = got[c], corr[c]
         assert g[1] == rank
         assert (g[0] is None and want is None) or abs(g[0] - want) < 1e-9
+
+
+@pytest.mark.parametrize("width", [6, 60])
+def test_corr_matrix_wide_equals_numpy(spark, width):
+    rng = np.random.default_rng(width)
+    values = rng.normal(1e6, 1, (700, 1)) + rng.normal(0, 1, (700, width)) * np.arange(1, width + 1)
+    values[:, 2] = 7.1  # constant
+    given = rng.random((700, width)) > 0.2
+    given[:, 0], given[1:, 4] = True, False  # complete, and a single value
+    names = [f"v{i}" for i in range(width)]
+    rows = [[float(v) if g else None for v, g in zip(*row)] for row in zip(values, given)]
+    df = spark.createDataFrame(rows, ", ".join(f"{n} double" for n in names)).repartition(5)
+    got = {(r.col_a, r.col_b): r["corr"] for r in corr_matrix_wide(df, names).collect()}
+    assert len(got) == width * width
+    for i in range(width):
+        for j in range(width):
+            both = given[:, i] & given[:, j]
+            corr = got[names[i], names[j]]
+            if 2 in (i, j) or 4 in (i, j):
+                assert corr is None
+            else:
+                assert abs(corr - np.corrcoef(values[both, i], values[both, j])[0, 1]) < 1e-9
+
+
+def test_corr_matrix_wide_of_odd_rows(spark):
+    rows = [(1.0, 2.0, None), (2.0, float("nan"), None), (4.0, 5.0, 1.0), (None, 1.0, 3.0)]
+    schema = "a double, b double, c double"
+    for df in (spark.createDataFrame(rows, schema), spark.createDataFrame([], schema)):
+        got, want = (sorted(map(str, f(df, ["a", "b", "c"]).collect())) for f in (corr_matrix_wide, corr_matrix))
+        assert got == want
+
+
+def test_factor_correlations(spark, sf0001):
+    rows = read_table(spark, sf0001, "trip_records").select("tpep_pickup_datetime", "tip_amount", "payment_type").collect()
+    got = {(r.measure, r.factor): r["corr"] for r in trips.factor_correlations(spark, sf0001).collect()}
+    assert len(got) == 6 * 36
+    flags = {
+        "hour_17": lambda r: None if r[0] is None else r[0].hour == 17,
+        "weekday_6": lambda r: None if r[0] is None else r[0].weekday() == 6,
+        "payment_1": lambda r: None if r[2] is None else r[2] == 1,
+    }
+    for name, flag in flags.items():
+        pairs = [(r[1], float(flag(r))) for r in rows if r[1] is not None and flag(r) is not None]
+        assert abs(got["tip_amount", name] - _pearson(*zip(*pairs))) < 1e-9

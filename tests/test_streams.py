@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators.quality import validate_observations
+from corvid.operators.tracking import track_changes
 from corvid.sources.tables import read_table
 from corvid.plans.pages import forum_post_comments, forum_post_details
 from corvid.plans.sentiment import forum_slot_metrics
@@ -122,3 +125,21 @@ def test_skipped_observation_does_not_move_the_mark(spark, sf0001, tmp_path):
         new = track_changes_stream(spark, sf0001, out, 100, folder=folder).filter("url = 'https://n/1'").first()
         ids.append(new.id)
     assert (new.comment_count, new.view) == (5, 12) and len(set(ids)) == 1
+
+
+def test_unseen_urls_leave_the_state_and_return(spark, sf0001, tmp_path):
+    """Three runs: all urls, some of them, all again; the end is that of one batch run."""
+    obs = read_table(spark, sf0001, "forum_observations")
+    first, second = (r[0] for r in obs.selectExpr("explode(percentile_approx(checked_at, array(0.3, 0.6)))").collect())
+    url = F.pmod(F.xxhash64("url"), F.lit(3)) == 0
+    parts = [F.col("checked_at") < first, (F.col("checked_at") >= first) & (F.col("checked_at") < second) & url, F.col("checked_at") >= second]
+    folder, out, kept = str(tmp_path / "obs"), str(tmp_path / "track"), []
+    for part in parts:
+        obs.filter(part).coalesce(1).write.mode("append").parquet(folder)
+        got = track_changes_stream(spark, sf0001, out, 100, folder=folder, keep_unseen=timedelta(milliseconds=1))
+        kept.append(spark.read.format("statestore").load(f"{out}/checkpoint_updates").count())
+    assert 0 < kept[1] < kept[0]
+    want = track_changes(read_table(spark, sf0001, "tracker_state"), spark.read.parquet(folder), 100)
+    columns = [c for c in want.columns if c != "id"]
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.select(columns).collect()))
+    assert got.select("id").distinct().count() == got.count()
