@@ -35,6 +35,48 @@ def split_groups(rows: DataFrame, key: str, member: str, block: int) -> DataFram
     )
 
 
+def around_first(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """Lay groups out so that the row whose ``member`` is the group's ``key`` meets all others.
+
+    Rows come with ``group_rows`` and go to one cell each; only the first is repeated, once
+    for each block. The columns are those of ``in_blocks``.
+    """
+    blocks = F.ceil(F.col("group_rows") / block).cast("int")
+    first = F.col(member) == F.col(key)
+    own = F.pmod(F.xxhash64(F.lit(7), member), blocks).cast("int")
+    return (
+        rows.withColumn("part", F.explode(F.when(first, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))))
+        .withColumn("side", (~first).cast("int"))
+        .withColumn("cell", F.xxhash64(key, "part"))
+        .drop("group_rows", "part", key)
+    )
+
+
+def around_open(rows: DataFrame, key: str, member: str, block: int) -> DataFrame:
+    """Lay groups out so that every row that isn't ``settled`` meets all others of its group.
+
+    Settled rows don't meet each other: they are repeated once for each block of open
+    rows, and groups without open rows go. The columns are those of ``in_blocks``.
+    """
+    settled = F.col("settled")
+    sizes = rows.groupBy(key).agg(F.count_if(~settled).alias("open_rows"), F.count_if(settled).alias("settled_rows"))
+    rows = rows.join(sizes.where("open_rows > 0"), key)
+    among = split_groups(rows.where(~settled).select(key, member, F.col("open_rows").alias("group_rows")), key, member, block)
+    here = F.when(settled, F.col("settled_rows")).otherwise(F.col("open_rows"))
+    there = F.when(settled, F.col("open_rows")).otherwise(F.col("settled_rows"))
+    across = (
+        rows.where("settled_rows > 0")
+        .withColumn("own", F.pmod(F.xxhash64(F.lit(7), member), F.ceil(here / block)).cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.ceil(there / block).cast("int") - 1)))
+        .select(
+            member, settled.cast("int").alias("side"),
+            F.xxhash64(F.lit("across"), key, F.when(settled, F.col("other")).otherwise(F.col("own")),
+                       F.when(settled, F.col("own")).otherwise(F.col("other"))).alias("cell"),
+        )
+    )
+    return among.unionByName(across)
+
+
 def gathered(rows: DataFrame) -> DataFrame:
     """Bring the rows of each ``cell`` together, in partitions sorted by it."""
     return rows.repartition("cell").sortWithinPartitions("cell")

@@ -7,8 +7,9 @@ for chance collisions estimates the similarity; pairs that may reach the
 threshold are confirmed on the full sets. Linked documents form a group, of which
 the one with the smallest id stays.
 
-Documents with equal sets are compared as one. Groups of any size are compared in
-blocks, so that no task holds a whole group.
+Documents with equal sets are compared as one. In a large group, all texts are first
+compared with one of them, which links most; only texts that stay apart then meet the
+others, in blocks, so that no task holds a whole group.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from corvid.llm.batches import mix, text_slices, window_hashes, words
 from corvid.llm.components import connected_components
-from corvid.llm.groups import cells, gathered, in_blocks
+from corvid.llm.groups import around_first, around_open, cells, gathered, in_blocks, split_groups
 from corvid.llm.storage import stored
 from corvid.llm.unions import Unions
 from corvid.session import ship_package
@@ -109,6 +110,8 @@ def _pairs(cell: pa.Table, signatures: list[bytes], threshold: float) -> Iterato
     packed = np.frombuffer(b"".join(signatures), np.uint64).reshape(len(signatures), -1)
     side = cell.column("side").to_numpy()
     one, two = np.flatnonzero(side == 0), np.flatnonzero(side)
+    if not len(one):  # the other block is empty
+        return iter(())
     i, j, _ = may_reach(packed[one], packed[two if len(two) else one], threshold)
     if len(two):
         return zip(one[i].tolist(), two[j].tolist())
@@ -157,6 +160,28 @@ def _confirmed_links(percent: int):
     return run
 
 
+def _confirmed(areas: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Confirmed links that connect what belongs together in each area of candidates."""
+
+    def compared(members: DataFrame) -> DataFrame:
+        # Candidates grow with the documents, so they are merged with the texts at every size.
+        rows = members.hint("merge").join(texts, F.col("node") == F.col("id")).drop("node")
+        return stored(gathered(rows).mapInArrow(_confirmed_links(percent), "a long, b long"), "near_duplicates")
+
+    sized = areas.join(areas.groupBy("component").agg(F.count(F.lit(1)).alias("group_rows")), "component")
+    small, large = sized.where(F.col("group_rows") <= BLOCK), sized.where(F.col("group_rows") > BLOCK)
+    found = compared(
+        split_groups(small, "component", "node", BLOCK).unionByName(around_first(large, "component", "node", BLOCK))
+    )
+    linked = found.select(F.col("a").alias("node")).union(found.select("b")).distinct().withColumn("linked", F.lit(True))
+    parts = large.join(linked, "node", "left").select(
+        "component", "node", (F.col("linked").isNotNull() | (F.col("node") == F.col("component"))).alias("settled")
+    )
+    if parts.where("not settled").isEmpty():
+        return found
+    return found.union(compared(around_open(parts, "component", "node", BLOCK)))
+
+
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets overlap by ``percent`` of their union or more.
 
@@ -177,14 +202,11 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     bands = classes.select("id", "signature", F.explode("bands").alias("band"))
     candidates = gathered(in_blocks(bands, "band", "id", BLOCK)).mapInArrow(_candidate_links(percent / 100), "a long, b long")
     areas = stored(connected_components(candidates), "near_duplicates")
-    # Candidates grow with the documents, so they are merged with the texts at every size.
-    members = in_blocks(areas, "component", "node", BLOCK).hint("merge").join(texts, F.col("node") == F.col("id")).drop("node")
-    confirmed = gathered(members).mapInArrow(_confirmed_links(percent), "a long, b long")
     same_set = classes.select("set_key", F.col("id").alias("first_id"))
     found = (
         sketches.select("id", "n_shingles", "set_key")
         .join(same_set, "set_key", "left")
-        .join(connected_components(confirmed), F.col("first_id") == F.col("node"), "left")
+        .join(connected_components(_confirmed(areas, texts, percent)), F.col("first_id") == F.col("node"), "left")
     )
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "first_id", "id"))
     return found.select(
