@@ -162,9 +162,11 @@ def _confirmed_links(percent: int):
 
 def _confirmed(areas: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Confirmed links that connect what belongs together in each area of candidates."""
+    # The texts of candidates are set apart once, so that later steps don't move all texts again.
+    # Candidates grow with the documents, so they are merged with the texts at every size.
+    texts = stored(areas.select("node").hint("merge").join(texts, F.col("node") == F.col("id")).drop("node"), "near_duplicates")
 
     def compared(members: DataFrame) -> DataFrame:
-        # Candidates grow with the documents, so they are merged with the texts at every size.
         rows = members.hint("merge").join(texts, F.col("node") == F.col("id")).drop("node")
         return stored(gathered(rows).mapInArrow(_confirmed_links(percent), "a long, b long"), "near_duplicates")
 
