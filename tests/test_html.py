@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import gc
 
-from corvid.operators.html import extract_posts, listing_fields, parse_html, post_fields, review_fields, table_grid
+from corvid.operators.html import Element, extract_posts, listing_fields, parse_html, post_fields, review_fields, table_grid
 from corvid.plans import pages as P
 
 # Made-up forum page for the test: unclosed span, a blocked comment, an edited
@@ -99,3 +100,14 @@ def test_deeply_nested_pages(spark):
     pages = spark.createDataFrame([(1, html)], "page_id long, html string")
     row = extract_posts(pages, ["page_id"]).first()
     assert (row.title, row.content) == ("title", "deep\ndown")
+
+
+def test_page_trees_are_freed_without_the_garbage_collector():
+    gc.collect()
+    gc.disable()
+    try:
+        before = sum(isinstance(x, Element) for x in gc.get_objects())
+        assert post_fields(parse_html(FORUM_PAGE))["title"] == "Title & more"
+        assert sum(isinstance(x, Element) for x in gc.get_objects()) == before
+    finally:
+        gc.enable()
