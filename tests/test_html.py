@@ -5,7 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import gc
 
-from corvid.operators.html import Element, extract_posts, listing_fields, parse_html, post_fields, review_fields, table_grid
+import pyarrow as pa
+
+from corvid.operators.html import (
+    Element, extract_posts, extracted, listing_fields, listing_rows, parse_html, post_fields, review_fields, table_grid,
+)
 from corvid.plans import pages as P
 
 # Made-up forum page for the test: unclosed span, a blocked comment, an edited
@@ -111,3 +115,15 @@ def test_page_trees_are_freed_without_the_garbage_collector():
         assert sum(isinstance(x, Element) for x in gc.get_objects()) == before
     finally:
         gc.enable()
+
+
+def test_listing_rows_are_handed_on_before_all_pages_are_parsed():
+    # Made-up listing pages of about 300,000 characters with two posts each.
+    item = "<div class='jirum' data-board-sn='{}'><span class='hit'>7</span></div>"
+    html = "<a class='board-nav-page active'>1</a>" + item.format(1) + item.format(2) + " " * 300_000
+    pages = pa.RecordBatch.from_pydict({"page_id": list(range(10)), "html": [html] * 9 + [None]})
+    types = {"item_no": pa.int32(), "post_id": pa.string(), "view_text": pa.string()}
+    parts = list(extracted(iter([pages]), ["page_id"], listing_rows, types, many=True))
+    assert [part.num_rows for part in parts] == [8, 8, 2]
+    rows = [tuple(row.values()) for part in parts for row in part.to_pylist()]
+    assert rows == [(page, no, str(no), "7") for page in range(9) for no in (1, 2)]
