@@ -33,10 +33,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
     Rows are told apart by a number of their own, so null and repeated ids don't matter:
     each different text stays once, also where it shares its id with a copy of another.
+    Of a group, the row with the smallest id stays, in whatever order the rows are read.
     """
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "near_duplicates")
-    groups = near_duplicate_groups(numbered, id_column="_row")
-    return numbered.join(groups.where("not kept").select("_row"), "_row", "left_anti").select(*docs.columns)
+    groups = near_duplicate_groups(numbered, id_column="_row").select("_row", "component_id")
+    members = stored(groups.join(numbered.select("_row", "doc_id"), "_row"), "near_duplicates")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = members.groupBy("component_id").agg(F.min_by("_row", order).alias("_first"))
+    dropped = members.join(first, "component_id").where("_row != _first").select("_row")
+    return numbered.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
