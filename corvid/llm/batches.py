@@ -9,8 +9,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Text bytes handled at once; a longer document is a slice of its own.
-SLICE_BYTES = 4 << 20
+#: Text bytes handled at once; a longer document is a slice of its own. Hashing takes some 50 bytes for each.
+SLICE_BYTES = 1 << 20
 #: Bytes of words: all but ASCII white space, or ASCII letters and what lies outside ASCII.
 NOT_SPACE, LETTERS = np.ones(256, bool), np.zeros(256, bool)
 NOT_SPACE[[9, 10, 11, 12, 13, 32]] = False

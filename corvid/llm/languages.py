@@ -102,8 +102,8 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each slot, in how many of the texts of this task it occurs."""
     total = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for text in batch.column("text").to_pylist():
-            total[ngram_counts(text)[0]] += 1
+        for text in batch.column("text"):  # one at a time: a list would hold all texts again
+            total[ngram_counts(text.as_py())[0]] += 1
     slots = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "documents"])
 
@@ -112,8 +112,8 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labels with the slots and counts of their texts."""
     for batch in batches:
         slots, counts = [], []
-        for text in batch.column("text").to_pylist():
-            for column, values in zip((slots, counts), ngram_counts(text)):
+        for text in batch.column("text"):
+            for column, values in zip((slots, counts), ngram_counts(text.as_py())):
                 column.append(values.tobytes())
         yield pa.RecordBatch.from_arrays(
             [batch.column("label"), pa.array(slots, pa.binary()), pa.array(counts, pa.binary())], ["label", "slots", "counts"]
@@ -170,7 +170,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_column: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(text) for text in batch.column(text_at).to_pylist()]
+            found = [model.predict(text.as_py()) for text in batch.column(text_at)]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.float64())],
                 [*batch.schema.names, "lang_pred", "lang_score"],

@@ -135,10 +135,11 @@ def mix_sources(
     names = spark.createDataFrame([(name, number[pool], shares[pool]) for name, pool in pool_of.items()], "name string, pool long, share long")
     table = block_slots([shares[pool] for pool in used], [min(blocks[pool], shares[pool]) for pool in used])
     first = spark.createDataFrame(table.rename_columns(["in_pool", "turn", "release", "deadline", "slot"]))
-    placed = _numbered(rows.join(names, F.col("source").eqNullSafe(F.col("name"))))
+    # Both small tables go to the documents: joined by shuffles, all texts would move again, by source.
+    placed = _numbered(rows.join(F.broadcast(names), F.col("source").eqNullSafe(F.col("name"))))
     placed = placed.withColumn("block", F.floor(F.col("before") / block_chars).cast("long"))
     start = F.expr("block div share") * period
-    return placed.join(first, (F.col("pool") == F.col("in_pool")) & (F.col("block") % F.col("share") == F.col("turn"))).select(
+    return placed.join(F.broadcast(first), (F.col("pool") == F.col("in_pool")) & (F.col("block") % F.col("share") == F.col("turn"))).select(
         "row.*", "block", *[(start + F.col(name)).alias(name) for name in ("release", "deadline", "slot")],
         (start + F.col("slot") < end).alias("mixed"),
     )
