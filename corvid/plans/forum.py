@@ -89,7 +89,8 @@ def detail_etl(spark: SparkSession, root: str) -> DataFrame:
     """
     ship_package(spark)
     state, pages = load(spark, root, "tracker_state", "fetched_pages")
-    chosen = latest_post_pages(pages, state)
+    # Dealt out before parsing: a file of pages may be one split, which one core would parse alone.
+    chosen = latest_post_pages(pages, state).repartition("page_id")
     # Parsed once and checkpointed: posts and comments both read it.
     parsed = extract_posts(chosen, ["page_id", "url", "post_id", "fetched_at"]).checkpoint()
     details = post_details(parsed, state)

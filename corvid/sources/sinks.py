@@ -6,12 +6,27 @@ write and cuts the lineage, so later steps never recompute the upstream plan.
 
 from __future__ import annotations
 
+import os
+import re
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import groupby
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corvid.session import ship_package
+
+#: Folder name of a partition whose value is NULL or empty.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+#: Characters that stand as %XX in folder names of partitions.
+ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+
 
 def conform(df: DataFrame, schema: T.StructType | str) -> DataFrame:
     """Fixed output schema: fields in schema order, cast; extras dropped, absent ones NULL."""
@@ -52,14 +67,19 @@ def sink_partitioned(
     the file count stays near the task count plus the number of values. The task
     count is explicit (``spark.sql.shuffle.partitions``): file creation, not data
     volume, dominates such writes, so they must not be coalesced into one task.
+
+    In a fresh folder on a mounted file system, tasks write the files with Arrow: there,
+    Spark's writer starts a process for every new file and folder to set its permissions.
     """
     out = conform(df, schema) if schema is not None else df
     keys = [*partition_cols, *(spread or [])]
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = out.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys)
+    folder = None if replace_written_only else _mounted(df.sparkSession, path)
+    if folder is not None:
+        return _sink_small_files(placed, path, folder, partition_cols)
     (
-        out.repartitionByRange(tasks, *keys)
-        .sortWithinPartitions(*keys)
-        .write.mode("overwrite")
+        placed.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if replace_written_only else "static")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -67,6 +87,80 @@ def sink_partitioned(
     return df.sparkSession.read.schema(out.schema).parquet(path).select(*out.columns)
 
 
+def _mounted(spark: SparkSession, path: str) -> str | None:
+    """``path`` as Python opens it, or None where only Spark's file systems reach it."""
+    found = re.fullmatch(r"(?:([\w+.-]+):(?://[^/]*)?)?(/.*)", path)
+    if found is None:
+        return None
+    scheme = found[1] or spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS").split(":")[0]
+    return found[2] if scheme == "file" else None
+
+
+def _sink_small_files(placed: DataFrame, path: str, folder: str, partition_cols: list[str]) -> DataFrame:
+    """Write rows that are sorted by partition, replacing ``path``; return them from one compact copy.
+
+    The files appear under ``path`` once all of them are written. The same pass stores the
+    landed rows together in ``_rows``, which readers of ``path`` skip: opening a file per
+    partition again would cost more than writing it did.
+    """
+    spark = placed.sparkSession
+    ship_package(spark)
+    # Spark empties the folder; the mark of success follows at the end.
+    placed.limit(0).write.mode("overwrite").option("partitionOverwriteMode", "static").option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false"
+    ).partitionBy(*partition_cols).parquet(path)
+    unfinished = f"{folder}/_unfinished"
+    os.makedirs(unfinished)
+    values = placed.withColumn("_values", F.array(*[F.col(c).cast("string") for c in partition_cols]))
+    landed = sink_parquet(values.mapInArrow(_partition_files(unfinished, partition_cols), placed.schema), f"{path}/_rows")
+    for name in os.listdir(unfinished):
+        os.rename(f"{unfinished}/{name}", f"{folder}/{name}")
+    with suppress(OSError):  # an abandoned attempt of a task may still write there
+        os.rmdir(unfinished)
+    open(f"{folder}/_SUCCESS", "w").close()
+    # As when read from the folders, where an empty value is NULL.
+    return landed.withColumns({c: F.when(F.col(c).cast("string") != "", F.col(c)) for c in partition_cols})
+
+
+def _partition_files(folder: str, partition_cols: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A pass that writes each run of rows with equal ``_values`` to one file and hands the rows on.
+
+    Files are numbered within their task and renamed when complete: values that share a folder
+    (NULL and the empty text) keep files of their own, and a repeated task replaces its files.
+    """
+
+    def place(values: list[str | None]) -> str:
+        escaped = [ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", v) if v else NO_VALUE for v in values]
+        return "/".join([folder, *(f"{c}={v}" for c, v in zip(partition_cols, escaped))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get()
+        current, target, name, number, writer = None, None, None, 0, None
+
+        def finish() -> None:
+            if writer is not None:
+                writer.close()
+                os.replace(f"{target}/.{name}.{task.taskAttemptId()}", f"{target}/{name}")
+
+        for batch in batches:
+            rows = pa.Table.from_batches([batch]).drop_columns(["_values"])
+            stored, start = rows.drop_columns(partition_cols), 0
+            for values, group in groupby(batch.column("_values").to_pylist()):
+                if values != current:
+                    finish()
+                    current, target, number = values, place(values), number + 1
+                    name = f"part-{task.partitionId():05d}-{number:06d}.snappy.parquet"
+                    os.makedirs(target, exist_ok=True)
+                    writer = pq.ParquetWriter(f"{target}/.{name}.{task.taskAttemptId()}", stored.schema)
+                size = sum(1 for _ in group)
+                writer.write_table(stored.slice(start, size))
+                start += size
+            yield from rows.to_batches()
+        finish()
+
+    return run
+
+
 def sink_table(df: DataFrame, name: str, path: str) -> DataFrame:
     """Create or replace catalog table ``name`` stored at ``path``; return the table."""
     df.write.mode("overwrite").format("parquet").option("path", path).saveAsTable(name)

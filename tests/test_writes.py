@@ -85,3 +85,31 @@ def test_state_side_outputs(spark, sf0001):
     tweets = spark.read.parquet(f"{sf0001}/tweets.parquet")
     assert kept.count() == kept.select("id").distinct().count() == tweets.select("id").distinct().count()
     assert kept.count() + rejected == tweets.count()
+
+
+def test_many_small_partitions_land_in_one_layout_and_come_back_from_few_files(spark, tmp_path):
+    days = [dt.datetime(2024, 3, 1) + dt.timedelta(hours=i) for i in range(60)]
+    keys = ["벤츠-bmw", "a/b=c", "50%", 'x:"y"', "", None, "[z]^{~}", "tab\there", " end "]
+    rows = [(i, days[i % 60], keys[i % 9], f"text {i}" if i % 7 else None) for i in range(1200)]
+    table = spark.createDataFrame(rows, "id int, at timestamp_ntz, key string, text string")
+    table = table.withColumn("day", F.to_date("at"))
+    layouts, read = {}, {}
+    for name, replace in (("plain", True), ("fresh", False)):
+        path = str(tmp_path / name)
+        # Written twice: the second write replaces the first.
+        sink_partitioned(table.limit(5), path, ["day", "key"], spread=["id"], replace_written_only=replace)
+        landed = sink_partitioned(table, path, ["day", "key"], spread=["id"], replace_written_only=replace)
+        layouts[name] = {os.path.relpath(os.path.dirname(f), path) for f in glob.glob(f"{path}/day=*/*/*.parquet")}
+        read[name] = sorted(map(str, spark.read.schema(table.schema).parquet(path).select(*table.columns).collect()))
+    assert layouts["fresh"] == layouts["plain"] and len(layouts["fresh"]) > 20
+    assert read["fresh"] == read["plain"] and len(read["fresh"]) == 1200
+    assert spark.read.parquet(str(tmp_path / "fresh")).schema == spark.read.parquet(str(tmp_path / "plain")).schema
+    assert sorted(map(str, landed.collect())) == read["fresh"] and len(landed.inputFiles()) <= 8
+
+
+def test_a_partition_larger_than_a_batch_stays_one_file_per_task(spark, tmp_path):
+    path = str(tmp_path / "out")
+    landed = sink_partitioned(spark.range(50_000).withColumn("p", F.lit("one")), path, ["p"], spread=["id"], replace_written_only=False)
+    files = glob.glob(f"{path}/p=one/*.parquet")
+    assert 1 < len(files) <= 8
+    assert spark.read.parquet(path).distinct().count() == landed.distinct().count() == 50_000
